@@ -73,7 +73,7 @@ class CollocationJob:
             self._tables[name] = staging.stage(build(), base, resume=self.resume)
         return self._tables[name]
 
-    def _per_period(self, table: DataFrame) -> DataFrame:
+    def per_period(self, table: DataFrame) -> DataFrame:
         """Broadcast a per-period table when the period count is within the checked bound."""
         if self._small_periods is None:
             _, self._small_periods = checked_broadcast(self.totals().select(self.period),
@@ -98,7 +98,7 @@ class CollocationJob:
         """``period, w1, w2, c12, c1, c2, n``."""
         def build():
             with_c2 = counts.attach_second_word_count(self.pairs(), self.period, self.hot_rows)
-            n = self._per_period(self.totals().select(self.period, "n"))
+            n = self.per_period(self.totals().select(self.period, "n"))
             return with_c2.join(n, self.period) \
                 .select(self.period, "w1", "w2", "c12", "c1", "c2", "n")
         return self._stage("stats", build)
@@ -108,7 +108,7 @@ class CollocationJob:
         """``stats`` columns plus ``pmi, npmi, npmi_sum, rel_npmi``."""
         def build():
             scored = scoring.npmi_scores(scoring.pmi_scores(self.stats()))
-            sums = self._per_period(scoring.decade_npmi_sum(scored, self.period))
+            sums = self.per_period(scoring.decade_npmi_sum(scored, self.period))
             return scoring.relative_npmi(scoring.attach_npmi_sum(scored, sums, self.period)) \
                 .select(self.period, "w1", "w2", "c12", "c1", "c2", "n", "pmi", "npmi",
                         "npmi_sum", "rel_npmi")
@@ -124,7 +124,7 @@ class CollocationJob:
         """``period, w1, w2, npmi, pos``, with ``pos`` numbered from 1 per period in report order."""
         def build():
             # Make sure the period bound is checked before numbering broadcasts per-task offsets.
-            self._per_period(self.totals())
+            self.per_period(self.totals())
             return ordering.number_rows(self.collocation_set(), self.period,
                                         ordering.report_order()) \
                 .select(self.period, "w1", "w2", "npmi", F.col("pos").cast("bigint"))
