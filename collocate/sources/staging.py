@@ -24,16 +24,17 @@ SCORES_SCHEMA = T.StructType([
 ])
 
 
-def _attempt(base: str, i: int) -> str:
+def attempt_path(base: str, i: int) -> str:
+    """Path of attempt ``i`` (1-based) of a step table."""
     return base if i == 1 else f"{base}.{i}"
 
 
 def complete_attempt(spark: SparkSession, base: str) -> str | None:
     """The first complete attempt of a step table, or None."""
     i = 1
-    while paths.exists(spark, _attempt(base, i)):
-        if paths.is_complete(spark, _attempt(base, i)):
-            return _attempt(base, i)
+    while paths.exists(spark, attempt_path(base, i)):
+        if paths.is_complete(spark, attempt_path(base, i)):
+            return attempt_path(base, i)
         i += 1
     return None
 
@@ -41,9 +42,9 @@ def complete_attempt(spark: SparkSession, base: str) -> str | None:
 def free_attempt(spark: SparkSession, base: str) -> str:
     """The first attempt path that does not exist yet."""
     i = 1
-    while paths.exists(spark, _attempt(base, i)):
+    while paths.exists(spark, attempt_path(base, i)):
         i += 1
-    return _attempt(base, i)
+    return attempt_path(base, i)
 
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
