@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collocate.operators import approx, trends, vocabulary
+from collocate.operators import approx, graph, trends, vocabulary
 from collocate.operators.cleaning import kept_bigrams
 from collocate.queries.common import corpus_job, corpus_lines
 from collocate.queries.scores import ENG
@@ -169,3 +169,13 @@ def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """English pairs holding at least a thousandth of their decade's occurrences."""
     job = corpus_job(spark, data_dir, "eng")
     return approx.heavy_pairs(job.pairs(), job.per_period(job.totals()))
+
+
+def collocation_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of English words per decade, linked by collocations in either order."""
+    return graph.connected_components(corpus_job(spark, data_dir, "eng").collocation_set())
+
+
+def collocation_word_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of English words per decade over the directed collocation graph."""
+    return graph.pagerank(corpus_job(spark, data_dir, "eng").collocation_set())
