@@ -26,6 +26,11 @@ CASE WHEN ngram IS NULL THEN 'ngram_null' WHEN year IS NULL THEN 'year_null'
        OR string_split(rtrim(ngram, ' '), ' ')[1] = '' OR string_split(rtrim(ngram, ' '), ' ')[2] = ''
        THEN 'tokens' END"""
 
+STREAMING_INVALID_LOAD_COUNTS_SQL = f"""
+SELECT shard, reason, count(*) AS records FROM (
+  SELECT DISTINCT rec_id, shard, {_REASON_SQL} AS reason FROM gram_loads) WHERE reason IS NOT NULL
+GROUP BY shard, reason"""
+
 LOAD_VALIDATION_QUARANTINE_SQL = f"""
 SELECT DISTINCT rec_id, corpus, {_REASON_SQL} AS reason FROM gram_loads
 WHERE {_REASON_SQL} IS NOT NULL"""
