@@ -17,10 +17,26 @@ from collocate.functions.vocab import SYMBOLS
 PARSED_COLUMNS = ["rec_key", "line", "n_fields", "ngram", "year", "match_count"]
 
 
+def computed_once(df: DataFrame, **columns) -> DataFrame:
+    """Add ``columns`` so that each is evaluated once per row.
+
+    The optimizer substitutes a projected expression into every filter that refers to it, so a
+    ``split`` tested by five rules would run five times. Generating the values (``inline`` of a
+    one-element array of structs) makes them the output of a generator, which filters cannot be
+    pushed beneath; generation stays inside whole-stage code generation.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split each line into its fields; year and match_count are NULL when they do not parse."""
-    parts = R.parsed_line("line")
-    return lines.select("rec_key", "line", *[c.alias(name) for name, c in parts.items()])
+    parts = R.line_fields("line")
+    texts = computed_once(lines.select("rec_key", "line"), n_fields=F.size(parts), ngram=F.get(parts, 0),
+                          year_text=F.get(parts, 1), count_text=F.get(parts, 2))
+    return texts.select("rec_key", "line", "n_fields", "ngram",
+                        R.int_field(F.col("year_text"), "int").alias("year"),
+                        R.int_field(F.col("count_text"), "bigint").alias("match_count"))
 
 
 def drop_malformed(parsed: DataFrame) -> DataFrame:
@@ -42,11 +58,8 @@ def split_bigrams(ngrams: DataFrame) -> DataFrame:
     Trailing spaces are removed first; leading or doubled spaces make an extra, empty token.
     """
     toks = R.ngram_tokens("ngram")
-    return (ngrams.withColumn("_tokens", toks)
-            .where(F.size("_tokens") == 2)
-            .withColumn("w1", F.get("_tokens", 0))
-            .withColumn("w2", F.get("_tokens", 1))
-            .drop("_tokens"))
+    split = computed_once(ngrams, _n_tokens=F.size(toks), w1=F.get(toks, 0), w2=F.get(toks, 1))
+    return split.where(F.col("_n_tokens") == 2).drop("_n_tokens")
 
 
 def min_length_filter(bigrams: DataFrame) -> DataFrame:
@@ -94,11 +107,13 @@ def record_verdicts(lines: DataFrame, stop_list: str | Iterable[str]) -> DataFra
     Columns: ``rec_key, year, match_count, w1, w2, verdict``; year and count are NULL when they
     do not parse, and the words are NULL when the ngram does not have two tokens.
     """
-    parsed = parse_lines(lines).withColumn("_tokens", R.ngram_tokens("ngram"))
-    two = F.size("_tokens") == 2
-    w1 = F.when(two, F.get("_tokens", 0))
-    w2 = F.when(two, F.get("_tokens", 1))
-    n_tokens = F.coalesce(F.size("_tokens"), F.lit(0))
+    toks = R.ngram_tokens("ngram")
+    parsed = computed_once(parse_lines(lines), _n_tokens=F.coalesce(F.size(toks), F.lit(0)),
+                           _w1=F.get(toks, 0), _w2=F.get(toks, 1))
+    two = F.col("_n_tokens") == 2
+    w1 = F.when(two, F.col("_w1"))
+    w2 = F.when(two, F.col("_w2"))
+    n_tokens = F.col("_n_tokens")
     verdict = R.verdict(F.col("n_fields"), F.col("year"), F.col("match_count"), w1, w2, n_tokens,
                         stop_list)
     return parsed.select("rec_key", "year", "match_count", w1.alias("w1"), w2.alias("w2"),

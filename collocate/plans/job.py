@@ -2,7 +2,8 @@
 
 Four steps, each ending with a written table under the job's output folder:
 
-1. ``pairs``  -- ``c12`` per ordered pair and decade, with the first word's total ``c1``;
+1. ``counts`` -- ``c12`` per ordered pair and decade (the only pass over the input);
+   ``pairs``  -- the same with the first word's total ``c1``;
    ``totals`` -- ``n`` (and the number of pairs) per decade, from the saved pairs;
 2. ``stats``  -- the second word's total ``c2`` and the decade total ``n`` attached;
 3. ``scores`` -- PMI, NPMI, the decade NPMI sum and the relative NPMI;
@@ -30,7 +31,7 @@ from collocate.sources import paths, report, staging
 DEFAULT_MIN_NPMI = 0.5
 DEFAULT_MIN_REL_NPMI = 0.2
 
-STEP_TABLES = ("pairs", "totals", "stats", "scores", "collocations", "report")
+STEP_TABLES = ("counts", "pairs", "totals", "stats", "scores", "collocations", "report")
 
 
 class CollocationJob:
@@ -57,6 +58,7 @@ class CollocationJob:
         self.broadcast_max_rows = broadcast_max_rows
         self._tables: dict[str, DataFrame] = {}
         self._small_periods: bool | None = None
+        self._written: dict[str, str] = {}
 
     # -- helpers ---------------------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -81,11 +83,14 @@ class CollocationJob:
         return F.broadcast(table) if self._small_periods else table
 
     # -- step 1 ----------------------------------------------------------------------------
+    def counts(self) -> DataFrame:
+        """``period, w1, w2, c12``: the only step that reads the input; everything after reads this."""
+        return self._stage("counts", lambda: counts.pair_counts(self.bigrams, self.period))
+
     def pairs(self) -> DataFrame:
         """``period, w1, w2, c12, c1``."""
         def build():
-            p = counts.pair_counts(self.bigrams, self.period)
-            return counts.attach_first_word_count(p, self.period, self.hot_rows) \
+            return counts.attach_first_word_count(self.counts(), self.period, self.hot_rows) \
                 .select(self.period, "w1", "w2", "c12", "c1")
         return self._stage("pairs", build)
 
@@ -132,11 +137,14 @@ class CollocationJob:
 
     def write_report(self) -> str:
         """Write the text report (step 4) unless a complete one exists; returns its path."""
+        if "report" in self._written:
+            return self._written["report"]
         base = self.path("report")
         done = staging.complete_attempt(self.spark, base) if self.resume else None
         if done is None:
             done = staging.free_attempt(self.spark, base) if self.resume else base
             report.write_report(self.collocations(), done, self.period)
+        self._written["report"] = done
         return done
 
     def run(self) -> DataFrame:

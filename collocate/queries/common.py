@@ -18,7 +18,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def corpus_lines(spark: SparkSession, data_dir: str, lang: str) -> DataFrame:
-    return read_lines(spark, table_path(data_dir, CORPUS_TABLES[lang]))
+    return read_lines(spark, table_path(data_dir, CORPUS_TABLES[lang]),
+                      min_splits=spark.sparkContext.defaultParallelism)
 
 
 def loads(spark: SparkSession, data_dir: str) -> DataFrame:

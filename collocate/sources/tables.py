@@ -50,9 +50,18 @@ RUN_REQUESTS_SCHEMA = T.StructType([
 CORPUS_LANG = {"eng-all": "eng", "heb-all": "heb"}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A line corpus stored as Parquet (``rec_key``, ``line``)."""
-    return spark.read.schema(LINES_SCHEMA).parquet(path)
+def read_lines(spark: SparkSession, path: str, min_splits: int | None = None) -> DataFrame:
+    """A line corpus stored as Parquet (``rec_key``, ``line``).
+
+    Parsing is the costly part of the job and runs where the scan runs. When the files give
+    fewer than ``min_splits`` scan tasks (a small corpus in one or two files), the lines are
+    spread round-robin over ``min_splits`` tasks; a large corpus already has more splits than
+    cores and is read as it lies, without a shuffle.
+    """
+    lines = spark.read.schema(LINES_SCHEMA).parquet(path)
+    if min_splits and lines.rdd.getNumPartitions() < min_splits:
+        lines = lines.repartition(min_splits)
+    return lines
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
