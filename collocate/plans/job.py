@@ -59,6 +59,7 @@ class CollocationJob:
         self._tables: dict[str, DataFrame] = {}
         self._small_periods: bool | None = None
         self._written: dict[str, str] = {}
+        self._numbered: DataFrame | None = None
 
     # -- helpers ---------------------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -130,9 +131,10 @@ class CollocationJob:
         def build():
             # Make sure the period bound is checked before numbering broadcasts per-task offsets.
             self.per_period(self.totals())
-            return ordering.number_rows(self.collocation_set(), self.period,
-                                        ordering.report_order()) \
+            self._numbered = ordering.number_rows(self.collocation_set(), self.period,
+                                                  ordering.report_order()) \
                 .select(self.period, "w1", "w2", "npmi", F.col("pos").cast("bigint"))
+            return self._numbered
         return self._stage("collocations", build)
 
     def write_report(self) -> str:
@@ -143,7 +145,12 @@ class CollocationJob:
         done = staging.complete_attempt(self.spark, base) if self.resume else None
         if done is None:
             done = staging.free_attempt(self.spark, base) if self.resume else base
-            report.write_report(self.collocations(), done, self.period)
+            table = self.collocations()
+            if self._numbered is not None:
+                # Numbered in this run: rows are still range-partitioned in report order.
+                report.write_report(self._numbered, done, self.period, range_partitioned=True)
+            else:
+                report.write_report(table, done, self.period)
         self._written["report"] = done
         return done
 

@@ -20,14 +20,18 @@ def report_lines(collocations: DataFrame, period: str = "decade") -> DataFrame:
 
 
 def write_report(collocations: DataFrame, path: str, period: str = "decade",
-                 partitions: int | None = None) -> None:
-    """Write the report under ``path``; raises if ``path`` exists (no overwrite)."""
+                 partitions: int | None = None, range_partitioned: bool = False) -> None:
+    """Write the report under ``path``; raises if ``path`` exists (no overwrite).
+
+    ``range_partitioned`` says the rows are already split into tasks in report order (as
+    ``ordering.number_rows`` leaves them); then only the order inside each task is enforced.
+    """
     spark = collocations.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     lines = report_lines(collocations, period)
-    ordered = (lines.repartitionByRange(parts, period, "pos")
-               .sortWithinPartitions(period, "pos")
-               .select(period, "line"))
+    if not range_partitioned:
+        lines = lines.repartitionByRange(parts, period, "pos")
+    ordered = lines.sortWithinPartitions(period, "pos").select(period, "line")
     ordered.write.mode("errorifexists").partitionBy(period).text(path)
 
 

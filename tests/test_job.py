@@ -94,3 +94,24 @@ def test_restart_reuses_complete_steps(spark, out_dir):
     assert os.path.exists(os.path.join(out_dir, "scores.2", "_SUCCESS"))
     uninterrupted = CollocationJob(bigrams, out_dir + "-fresh").run().collect()
     assert result == uninterrupted
+
+
+def test_report_order_matches_positions_on_a_corpus(spark, data_dir, out_dir):
+    from collocate.sources.tables import read_lines
+    lines = read_lines(spark, os.path.join(data_dir, "sf0.001", "eng_gram_lines.parquet"))
+    job = CollocationJob(kept_bigrams(lines, "eng"), out_dir)
+    rows = job.run().collect()
+    expected = {}
+    for r in rows:
+        expected.setdefault(r.decade, []).append((r.pos, f"{r.decade} {r.w1} {r.w2}"))
+    report = job.path("report")
+    for decade, items in expected.items():
+        folder = os.path.join(report, f"decade={decade}")
+        got = []
+        for f in sorted(os.listdir(folder)):
+            if f.startswith("part-"):
+                with open(os.path.join(folder, f), encoding="utf-8", newline="\n") as fh:
+                    got += fh.read().split("\n")[:-1]
+        want = [text for _, text in sorted(items)]
+        assert [g.rsplit(" ", 1)[0] for g in got] == want
+        assert [p for p, _ in sorted(items)] == list(range(1, len(items) + 1))
