@@ -72,15 +72,12 @@ class UpdateLog:
         return done
 
     def rows(self, schema) -> DataFrame:
-        """All stored rows with their ``batch`` id."""
-        parts = [self.spark.read.schema(schema).parquet(folder).withColumn("batch", F.lit(i))
-                 for i, folder in self.batches()]
-        if not parts:
-            return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(0))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """All stored rows with their ``batch`` id, read from the committed folders in one scan."""
+        folders = [folder for _, folder in self.batches()]
+        if not folders:
+            return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long"))
+        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([0-9]+)[^/]*/[^/]*$", 1).cast("long")
+        return self.spark.read.schema(schema).parquet(*folders).withColumn("batch", batch)
 
     def latest(self, keys: Sequence[str], schema) -> DataFrame:
         """Per key, the values of the latest batch that updated it (a partial aggregate)."""
