@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collocate.operators.joins import checked_broadcast
+
 MAX_ROUNDS = 200
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-14
@@ -126,14 +128,16 @@ def distributed_pagerank(collocations: DataFrame, damping: float = DAMPING,
     verts = vertices(collocations).join(
         outdeg.select("decade", F.col("src").alias("word"), F.lit(True).alias("has_out")),
         ["decade", "word"], "left").fillna(False, ["has_out"]).checkpoint()
-    sizes = F.broadcast(verts.groupBy("decade").agg(F.count(F.lit(1)).cast("double").alias("v")).checkpoint())
+    sizes, few_decades = checked_broadcast(
+        verts.groupBy("decade").agg(F.count(F.lit(1)).cast("double").alias("v")).checkpoint())
     ranks = verts.join(sizes, "decade").select(
         "decade", "word", "has_out", (1.0 / F.col("v")).alias("rank")).checkpoint()
     for i in range(1, max_rounds + 1):
         contrib = weighted.join(ranks.select("decade", F.col("word").alias("src"), "rank"), ["decade", "src"]) \
             .groupBy("decade", F.col("dst").alias("word")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         dangling = ranks.where(~F.col("has_out")).groupBy("decade").agg(F.sum("rank").alias("dangling"))
-        per_decade = F.broadcast(sizes.join(dangling, "decade", "left").fillna(0.0, ["dangling"]))
+        per_decade = sizes.join(dangling, "decade", "left").fillna(0.0, ["dangling"])
+        per_decade = F.broadcast(per_decade) if few_decades else per_decade
         new = (ranks.select("decade", "word", "has_out", F.col("rank").alias("old"))
                .join(contrib, ["decade", "word"], "left").join(per_decade, "decade")
                .select("decade", "word", "has_out", "old",

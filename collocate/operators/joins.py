@@ -52,6 +52,7 @@ def join_group_totals(big: DataFrame, totals: DataFrame, keys: Sequence[str],
     others = [c for c in big.columns if c not in keys]
     hot = (totals.where(F.col(rows_col) > hot_rows)
            .select(*keys, F.ceil(F.col(rows_col) / F.lit(hot_rows)).cast("int").alias("_salts")))
+    # Bounded by construction: fewer than rows(big) / hot_rows keys can exceed hot_rows rows.
     hot = F.broadcast(hot)
     spread = (F.pmod(F.xxhash64(*[F.col(c) for c in others]), F.col("_salts")).cast("int")
               if others else F.lit(0))

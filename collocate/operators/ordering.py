@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from collocate.operators.joins import checked_broadcast
+
 # Buckets a group is split into for the first round of top-k.
 TOP_K_BUCKETS = 64
 
@@ -33,9 +35,10 @@ def number_rows(df: DataFrame, group: str, order: Sequence[Column], pos: str = "
     """Add ``pos``, numbering rows from 1 within each ``group`` value in ``order``.
 
     ``order`` must make the order total within a group (here the words break every tie). The
-    result is range-partitioned and sorted by ``(group, *order)``, so writing it keeps the
-    order. The tagged rows are checkpointed once, so task and row ids stay fixed whatever
-    happens to executors afterwards.
+    result is range-partitioned and sorted by ``(group, pos)``, so writing it keeps the order.
+    The tagged rows are checkpointed once, so task and row ids stay fixed whatever happens to
+    executors afterwards. The per-task offsets are broadcast after a row count; with too many
+    groups for that they are joined by shuffle and the rows are range-partitioned again.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -50,9 +53,13 @@ def number_rows(df: DataFrame, group: str, order: Sequence[Column], pos: str = "
     earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_task.select("_task", group, "_first",
                               F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    numbered = tagged.join(F.broadcast(offsets), ["_task", group])
-    return numbered.withColumn(pos, F.col("_row") - F.col("_first") + F.col("_before") + 1) \
+    small, broadcast = checked_broadcast(offsets)
+    numbered = tagged.join(small, ["_task", group]) \
+        .withColumn(pos, F.col("_row") - F.col("_first") + F.col("_before") + 1) \
         .drop("_task", "_row", "_first", "_before")
+    if not broadcast:
+        numbered = numbered.repartitionByRange(parts, group, pos).sortWithinPartitions(group, pos)
+    return numbered
 
 
 def top_k(df: DataFrame, group: str, order: Sequence[Column], k: int, pos: str = "pos",

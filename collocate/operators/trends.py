@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collocate.operators.joins import checked_broadcast
+
 
 
 def _shifted(df: DataFrame, period: str = "decade", step: int = 10) -> DataFrame:
@@ -33,7 +35,7 @@ def emerging(collocations: DataFrame, scores: DataFrame, periods: DataFrame) ->
     prev_colls = _shifted(collocations.select(*keys))
     prev_scores = _shifted(scores.select(*keys, F.col("npmi").alias("prev_npmi")))
     after_scored = _shifted(periods.select("decade"))
-    return (collocations.join(F.broadcast(after_scored), "decade", "left_semi")
+    return (collocations.join(checked_broadcast(after_scored)[0], "decade", "left_semi")
             .join(prev_colls, keys, "left_anti")
             .join(prev_scores, keys, "left")
             .select("decade", "w1", "w2", "npmi", "prev_npmi"))
@@ -95,7 +97,7 @@ def top_first_word_partners(collocations: DataFrame, stats: DataFrame) -> DataFr
     firsts = stats.select("decade", "w1", "c1").dropDuplicates(["decade", "w1"])
     top = firsts.groupBy("decade").agg(
         F.min_by("w1", F.struct((-F.col("c1")).alias("k"), F.col("w1"))).alias("w1"))
-    chosen = collocations.join(F.broadcast(top), ["decade", "w1"], "left_semi")
+    chosen = collocations.join(checked_broadcast(top)[0], ["decade", "w1"], "left_semi")
     return chosen.join(stats.select("decade", "w1", "w2", "c12"), ["decade", "w1", "w2"]) \
         .select("decade", "w1", "w2", "c12", "npmi")
 

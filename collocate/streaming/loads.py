@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from collocate.operators import cleaning
+from collocate.operators.joins import checked_broadcast
 from collocate.operators.loads import load_reason
 from collocate.plans.job import DEFAULT_MIN_NPMI, DEFAULT_MIN_REL_NPMI, CollocationJob
 from collocate.sources import paths, staging
@@ -175,7 +176,7 @@ def stream_collocations(loads: DataFrame, out_dir: str, corpus: str = "eng-all",
     def refresh(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("decade").distinct()
         current = pair_log.latest(["decade", "w1", "w2"], pair_schema) \
-            .join(F.broadcast(touched), "decade", "left_semi")
+            .join(checked_broadcast(touched)[0], "decade", "left_semi")
         bigrams = current.select("decade", "w1", "w2", F.col("c12").alias("match_count"))
         job = CollocationJob(bigrams, staging.free_attempt(spark, f"{out_dir}/rescore/batch={batch_id:012d}"),
                              min_npmi=min_npmi, min_rel_npmi=min_rel_npmi)
@@ -185,5 +186,5 @@ def stream_collocations(loads: DataFrame, out_dir: str, corpus: str = "eng-all",
     _run(_start(updates, pair_log, f"{out_dir}/checkpoint", refresh))
     latest_per_decade = touched_log.rows(TOUCHED_SCHEMA).groupBy("decade").agg(F.max("batch").alias("batch"))
     colls = coll_log.rows(COLLOCATIONS_SCHEMA)
-    return colls.join(F.broadcast(latest_per_decade), ["decade", "batch"], "left_semi") \
+    return colls.join(checked_broadcast(latest_per_decade)[0], ["decade", "batch"], "left_semi") \
         .select("decade", "w1", "w2", "npmi")
