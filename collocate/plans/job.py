@@ -3,9 +3,9 @@
 Four steps, each ending with a written table under the job's output folder:
 
 1. ``counts`` -- ``c12`` per ordered pair and decade (the only pass over the input);
-   ``pairs``  -- the same with the first word's total ``c1``;
-   ``totals`` -- ``n`` (and the number of pairs) per decade, from the saved pairs;
-2. ``stats``  -- the second word's total ``c2`` and the decade total ``n`` attached;
+   ``first_words`` -- each first word's total ``c1`` and number of pairs;
+   ``totals`` -- ``n`` (and the number of pairs) per decade, from the first-word totals;
+2. ``stats``  -- ``c1``, the second word's total ``c2`` and the decade total ``n`` attached;
 3. ``scores`` -- PMI, NPMI, the decade NPMI sum and the relative NPMI;
 4. ``collocations`` -- pairs meeting either threshold, numbered in report order (``pos``);
    ``report`` -- text lines ``decade w1 w2 npmi``, one folder per decade, in order.
@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collocate.operators import counts, ordering, scoring
-from collocate.operators.joins import BROADCAST_MAX_ROWS, HOT_ROWS, checked_broadcast
+from collocate.operators.joins import BROADCAST_MAX_ROWS, HOT_ROWS, checked_broadcast, join_group_totals
 from collocate.sources import paths, report, staging
 
 DEFAULT_MIN_NPMI = 0.5
 DEFAULT_MIN_REL_NPMI = 0.2
 
-STEP_TABLES = ("counts", "pairs", "totals", "stats", "scores", "collocations", "report")
+STEP_TABLES = ("counts", "first_words", "totals", "stats", "scores", "collocations", "report")
 
 
 class CollocationJob:
@@ -88,22 +88,29 @@ class CollocationJob:
         """``period, w1, w2, c12``: the only step that reads the input; everything after reads this."""
         return self._stage("counts", lambda: counts.pair_counts(self.bigrams, self.period))
 
-    def pairs(self) -> DataFrame:
-        """``period, w1, w2, c12, c1``."""
-        def build():
-            return counts.attach_first_word_count(self.counts(), self.period, self.hot_rows) \
-                .select(self.period, "w1", "w2", "c12", "c1")
-        return self._stage("pairs", build)
+    def first_word_totals(self) -> DataFrame:
+        """``period, w1, c1, rows``: first-word totals and how many pairs each word begins."""
+        return self._stage("first_words",
+                           lambda: counts.first_word_counts(self.counts(), self.period, with_rows=True))
 
     def totals(self) -> DataFrame:
         """``period, n, pairs``: kept bigram occurrences and distinct pairs per period."""
-        return self._stage("totals", lambda: counts.decade_totals(self.pairs(), self.period))
+        def build():
+            return self.first_word_totals().groupBy(self.period).agg(
+                F.sum("c1").alias("n"), F.sum("rows").alias("pairs"))
+        return self._stage("totals", build)
+
+    def pairs(self) -> DataFrame:
+        """``period, w1, w2, c12, c1`` (a view over the step-1 tables, not saved on its own)."""
+        return join_group_totals(self.counts(), self.first_word_totals(), [self.period, "w1"],
+                                 hot_rows=self.hot_rows).select(self.period, "w1", "w2", "c12", "c1")
 
     # -- step 2 ----------------------------------------------------------------------------
     def stats(self) -> DataFrame:
         """``period, w1, w2, c12, c1, c2, n``."""
         def build():
-            with_c2 = counts.attach_second_word_count(self.pairs(), self.period, self.hot_rows)
+            c2 = counts.second_word_counts(self.counts(), self.period, with_rows=True)
+            with_c2 = join_group_totals(self.pairs(), c2, [self.period, "w2"], hot_rows=self.hot_rows)
             n = self.per_period(self.totals().select(self.period, "n"))
             return with_c2.join(n, self.period) \
                 .select(self.period, "w1", "w2", "c12", "c1", "c2", "n")

@@ -123,7 +123,7 @@ def collocation_word_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_first_word_collocates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decade's most frequent English first word and the collocations it begins."""
     job = corpus_job(spark, data_dir, "eng")
-    return trends.top_first_word_partners(job.collocation_set(), job.pairs())
+    return trends.top_first_word_partners(job.collocation_set(), job.stats())
 
 
 def word_frequency_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def vocabulary_size_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 def dominant_first_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """English first words holding at least one percent of their decade's occurrences."""
     job = corpus_job(spark, data_dir, "eng")
-    firsts = job.pairs().select("decade", "w1", "c1").dropDuplicates(["decade", "w1"])
+    firsts = job.first_word_totals()
     n = job.per_period(job.totals().select("decade", "n"))
     return (firsts.join(n, "decade").where(F.col("c1") >= F.lit(0.01) * F.col("n"))
             .select("decade", "w1", "c1", (F.col("c1") / F.col("n")).alias("share")))
@@ -168,7 +168,7 @@ def approx_npmi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """English pairs holding at least a thousandth of their decade's occurrences."""
     job = corpus_job(spark, data_dir, "eng")
-    return approx.heavy_pairs(job.pairs(), job.per_period(job.totals()))
+    return approx.heavy_pairs(job.counts(), job.per_period(job.totals()))
 
 
 def collocation_components(spark: SparkSession, data_dir: str) -> DataFrame:
