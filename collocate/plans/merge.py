@@ -15,6 +15,8 @@ recount of all loads.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,16 +28,20 @@ PAIR_COUNTS_SCHEMA = T.StructType([
     T.StructField("decade", T.IntegerType()), T.StructField("w1", T.StringType()),
     T.StructField("w2", T.StringType()), T.StructField("c12", T.LongType()),
 ])
+SECONDS_PER_DAY = 86_400
 IDS_SCHEMA = T.StructType([T.StructField("rec_id", T.LongType()), T.StructField("day", T.StringType())])
 
 
 def kept_load_records(loads: DataFrame, corpus: str = "eng-all", stop_list: str = "eng") -> DataFrame:
-    """``rec_id, day, decade, w1, w2, match_count`` of kept load records, one row per record."""
+    """``rec_id, day, decade, w1, w2, match_count`` of kept load records, one row per record.
+
+    ``day`` is the UTC day of loading, counted from 1970-01-01.
+    """
     typed = loads.where((F.col("corpus") == corpus) & F.col("year").isNotNull()
                         & F.col("match_count").isNotNull() & (F.col("match_count") > 0)
                         & F.col("ngram").isNotNull())
-    typed = typed.select("rec_id", F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd").alias("day"),
-                         "ngram", "year", "match_count")
+    day = F.floor(F.unix_seconds("loaded_at") / SECONDS_PER_DAY)
+    typed = typed.select("rec_id", day.alias("day"), "ngram", "year", "match_count")
     kept = cleaning.word_rules(typed, stop_list).dropDuplicates(["rec_id"])
     return cleaning.decade_bucket(kept).select("rec_id", "day", "decade", "w1", "w2", "match_count")
 
@@ -105,13 +111,18 @@ class PairCountStore:
 
 def merge_daily(spark: SparkSession, loads: DataFrame, root: str, corpus: str = "eng-all",
                 stop_list: str = "eng") -> DataFrame:
-    """Merge every day of ``loads`` in day order into the store at ``root``; returns the table.
+    """Merge every UTC day of ``loads`` in day order into the store at ``root``; returns the table.
 
-    The list of days (one short string per UTC day) is the only thing brought to the driver.
+    The day list (one short string per day, from a scan of ``loaded_at`` alone) is the only thing
+    brought to the driver. Each batch is a ``loaded_at`` range, which the Parquet scan filters.
     """
-    kept = kept_load_records(loads, corpus, stop_list)
     store = PairCountStore(spark, root)
-    days = [r.day for r in kept.select("day").distinct().orderBy("day").collect()]
-    for day in days:
-        store.merge(kept.where(F.col("day") == day).drop("day"), day)
+    utc_day = F.floor(F.unix_seconds("loaded_at") / SECONDS_PER_DAY)
+    days = [r.d for r in loads.select(utc_day.alias("d")).where(F.col("d").isNotNull())
+            .distinct().orderBy("d").collect()]
+    for d in days:
+        start, end = F.timestamp_seconds(F.lit(d * SECONDS_PER_DAY)), F.timestamp_seconds(F.lit((d + 1) * SECONDS_PER_DAY))
+        batch = loads.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+        name = (datetime.date(1970, 1, 1) + datetime.timedelta(days=d)).isoformat()
+        store.merge(kept_load_records(batch, corpus, stop_list).drop("day"), name)
     return store.table()

@@ -27,7 +27,7 @@ def test_daily_merge_equals_recount_and_reruns_change_nothing(spark, data_dir, o
     store = PairCountStore(spark, out_dir)
     kept = kept_load_records(loads)
     last = store.merged_days()[-1]
-    assert store.merge(kept.where(F.col("day") == last).drop("day"), last) is False
+    assert store.merge(kept.drop("day"), last) is False
     assert sorted(store.table().collect()) == sorted(expected.collect())
 
 
