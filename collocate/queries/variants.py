@@ -22,6 +22,7 @@ _FOLDED = scores_cte(f"SELECT rec_key, lower(w1) AS w1, lower(w2) AS w2, match_c
 EXTRACT_COLLOCATIONS_CASE_FOLDED_SQL = f"WITH {_FOLDED} SELECT decade, w1, w2, npmi FROM colls"
 
 RESUME_STAGED_COLLOCATIONS_SQL = EXTRACT_COLLOCATIONS_ENG_SQL
+EXTRACT_COLLOCATIONS_FROM_TYPED_SQL = EXTRACT_COLLOCATIONS_ENG_SQL
 
 CONVERT_CORPUS_TO_PARQUET_SQL = """
 SELECT rec_key, f[1] AS ngram, TRY_CAST(f[2] AS INTEGER) AS year, TRY_CAST(f[3] AS BIGINT) AS match_count,
@@ -67,6 +68,18 @@ def convert_corpus_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed(spark, typed)
 
 
+def extract_collocations_from_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The English job run from the typed table of a one-time conversion instead of raw lines.
+
+    Conversion parses each line once and stores year and count as integers by decade; the job
+    then applies only the word rules. The collocations equal those counted from the raw lines.
+    """
+    typed, _ = convert_corpus(corpus_lines(spark, data_dir, "eng"), paths.new_run_folder(spark, "eng-typed"))
+    kept = cleaning.word_rules(read_typed(spark, typed), "eng")
+    bigrams = kept.select("decade", "w1", "w2", "match_count")
+    return CollocationJob(bigrams, paths.new_run_folder(spark, "eng-from-typed")).run()
+
+
 def stage_tables_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English score table saved by decade and read back under its declared schema."""
     scores = corpus_job(spark, data_dir, "eng").scores() \

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from collocate.operators import counts
 from collocate.operators.cleaning import kept_bigrams

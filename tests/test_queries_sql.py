@@ -66,6 +66,7 @@ CASES = [
     (variants.resume_staged_collocations, variants.RESUME_STAGED_COLLOCATIONS_SQL),
     (variants.convert_corpus_to_parquet, variants.CONVERT_CORPUS_TO_PARQUET_SQL),
     (variants.stage_tables_roundtrip, scores.RELATIVE_NPMI_SCORES_SQL),
+    (variants.extract_collocations_from_typed, variants.EXTRACT_COLLOCATIONS_FROM_TYPED_SQL),
     (streams.streaming_pair_counts, streams.STREAMING_PAIR_COUNTS_SQL),
     (streams.streaming_decade_totals, streams.STREAMING_DECADE_TOTALS_SQL),
     (streams.streaming_load_volume_hourly, streams.STREAMING_LOAD_VOLUME_HOURLY_SQL),
