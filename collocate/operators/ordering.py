@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from collocate.operators.joins import checked_broadcast
 
-# Buckets a group is split into for the first round of top-k.
-TOP_K_BUCKETS = 64
+# Buckets a group is split into for the first round of top-k: a decade holding 3 * 10^10 rows
+# gives about 7 * 10^6 rows per bucket, and round two sees at most 4096 * k rows per decade.
+TOP_K_BUCKETS = 4096
 
 
 def report_order(score: str = "npmi") -> list[Column]:

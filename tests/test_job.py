@@ -115,3 +115,15 @@ def test_report_order_matches_positions_on_a_corpus(spark, data_dir, out_dir):
         want = [text for _, text in sorted(items)]
         assert [g.rsplit(" ", 1)[0] for g in got] == want
         assert [p for p, _ in sorted(items)] == list(range(1, len(items) + 1))
+
+
+def test_salted_hot_words_on_a_corpus_give_the_plain_result(spark, data_dir, out_dir):
+    from collocate.sources.tables import read_lines
+    lines = read_lines(spark, os.path.join(data_dir, "sf0.01", "eng_gram_lines.parquet"))
+    bigrams = kept_bigrams(lines, "eng")
+    plain = CollocationJob(bigrams, out_dir + "-plain")
+    salted = CollocationJob(bigrams, out_dir + "-salted", hot_rows=50)
+    hot = salted.first_word_totals().where("rows > 50").count()
+    assert hot > 0
+    cols = ["decade", "w1", "w2", "c12", "c1", "c2", "n"]
+    assert sorted(plain.stats().select(cols).collect()) == sorted(salted.stats().select(cols).collect())
