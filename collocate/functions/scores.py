@@ -38,9 +38,12 @@ def relative_npmi(score="npmi", score_sum="npmi_sum") -> Column:
 
 
 def is_collocation(min_npmi: float, min_rel_npmi: float, score="npmi", rel="rel_npmi") -> Column:
-    """Either threshold met, both inclusive; a NULL score or share fails its test."""
-    return F.coalesce(_c(score) >= F.lit(min_npmi), F.lit(False)) | \
-        F.coalesce(_c(rel) >= F.lit(min_rel_npmi), F.lit(False))
+    """Either threshold met, both inclusive, as a filter condition.
+
+    A NULL score or share makes its comparison NULL, which a filter treats as false, so NULL
+    fails its test. The plain comparisons let Parquet skip row groups by their statistics.
+    """
+    return (_c(score) >= F.lit(min_npmi)) | (_c(rel) >= F.lit(min_rel_npmi))
 
 
 def order_key(score="npmi") -> Column:
