@@ -42,7 +42,8 @@ def connected_components(collocations: DataFrame, max_rounds: int = MAX_ROUNDS)
     Minimum-label propagation with pointer jumping: each round a word takes the smallest label
     among itself and its neighbours, then the label of that label. Labels only decrease and stay
     inside the component, and the number of rounds grows with the logarithm of the cluster
-    diameter rather than the diameter itself.
+    diameter rather than the diameter itself. A word with very many edges makes one join key
+    large; adaptive execution splits such skewed partitions of the edge side.
     """
     edges = _undirected(collocations).checkpoint()
     labels = vertices(collocations).select("decade", "word", F.col("word").alias("label")).checkpoint()
@@ -69,7 +70,6 @@ def connected_components(collocations: DataFrame, max_rounds: int = MAX_ROUNDS)
 # A decade whose graph has at most this many edges is ranked inside one task (vectorized power
 # iteration over arrays); larger decades use the distributed iteration.
 LOCAL_MAX_EDGES = 2_000_000
-CHECK_EVERY = 5
 
 
 def _rank_one_graph(pdf: pd.DataFrame, damping: float, tolerance: float, max_rounds: int) -> pd.DataFrame:
@@ -119,7 +119,8 @@ def distributed_pagerank(collocations: DataFrame, damping: float = DAMPING,
                          tolerance: float = RANK_TOLERANCE, max_rounds: int = 1000) -> DataFrame:
     """PageRank by power iteration over DataFrames; every decade and word spread over all tasks.
 
-    The rank table is checkpointed every ``CHECK_EVERY`` rounds, when convergence is checked.
+    The rank table is referenced several times per round, so it is checkpointed every round
+    (which also bounds what a lost executor recomputes) and convergence is checked on it.
     """
     edges = collocations.select("decade", F.col("w1").alias("src"), F.col("w2").alias("dst")).distinct()
     outdeg = edges.groupBy("decade", "src").agg(F.count(F.lit(1)).alias("outdeg"))
@@ -132,7 +133,7 @@ def distributed_pagerank(collocations: DataFrame, damping: float = DAMPING,
         verts.groupBy("decade").agg(F.count(F.lit(1)).cast("double").alias("v")).checkpoint())
     ranks = verts.join(sizes, "decade").select(
         "decade", "word", "has_out", (1.0 / F.col("v")).alias("rank")).checkpoint()
-    for i in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         contrib = weighted.join(ranks.select("decade", F.col("word").alias("src"), "rank"), ["decade", "src"]) \
             .groupBy("decade", F.col("dst").alias("word")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         dangling = ranks.where(~F.col("has_out")).groupBy("decade").agg(F.sum("rank").alias("dangling"))
@@ -143,9 +144,6 @@ def distributed_pagerank(collocations: DataFrame, damping: float = DAMPING,
                .select("decade", "word", "has_out", "old",
                        ((1 - damping) / F.col("v")
                         + damping * (F.coalesce("c", F.lit(0.0)) + F.col("dangling") / F.col("v"))).alias("rank")))
-        if i % CHECK_EVERY:
-            ranks = new.drop("old")
-            continue
         new = new.checkpoint()
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).collect()[0][0]
         ranks = new.drop("old")
