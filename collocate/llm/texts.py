@@ -36,10 +36,11 @@ class WordMemo:
     """A function of single words, computed in bulk and remembered for later texts.
 
     ``compute`` takes a list of words and returns one result for each. Memory stays bounded:
-    everything is forgotten once ``limit`` characters are held.
+    everything is forgotten once ``limit`` characters are held, with 8 more for each word. The
+    default holds about 700,000 words; a Python process keeps its memo from task to task.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], limit: int = 4_000_000) -> None:
+    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], limit: int = 12_000_000) -> None:
         self.compute, self.limit, self.size = compute, limit, 0
         self.known: dict[str, Any] = {}
 

@@ -8,6 +8,8 @@ spliced at that place. If there is none, the overlap is widened.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -17,6 +19,13 @@ CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
 
 
+@lru_cache(maxsize=2)
+def _word_counts(tokenizer_file: str) -> WordMemo:
+    """Tokens of single words."""
+    encoder = tokenizer(tokenizer_file)
+    return WordMemo(lambda new: map(len, encoder.encode_batch(new, add_special_tokens=False)), limit=24_000_000)
+
+
 def _token_starts(encoder, text: str, begin: int, end: int) -> np.ndarray:
     """Where the tokens of ``text[begin:end]`` begin, in characters of the whole text."""
     offsets = encoder.encode(text[begin:end], add_special_tokens=False).offsets
@@ -61,8 +70,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk: int = CHUNK_CHARS,
     distinct word encoded once.
     """
     def make():
-        encoder = tokenizer(tokenizer_file)
-        memo = WordMemo(lambda new: map(len, encoder.encode_batch(new, add_special_tokens=False)))
+        encoder, memo = tokenizer(tokenizer_file), _word_counts(tokenizer_file)
 
         def count(text: str | None) -> tuple[int, int]:
             text = text or ""

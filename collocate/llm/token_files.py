@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,25 @@ _BATCH = 512  # sequences in one record batch
 INDEX = "part int, file string, doc_id long, at long, n_tokens long"
 
 
+class _Encoder:
+    """Texts as the bytes of their ids, in the smallest unsigned type that holds the vocabulary."""
+
+    def __init__(self, tokenizer_file: str) -> None:
+        self.tokenizer = tokenizer(tokenizer_file)
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.later_words = WordMemo(lambda new: self._encode([f" {w}" for w in new]))
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def encode(self, text: str) -> bytes:
+        first, rest = word_starts(text)
+        return b"".join([*self._encode([first]), *self.later_words(rest)])
+
+
+_encoder = lru_cache(maxsize=2)(_Encoder)
+
+
 class _SequenceWriter:
     """Writes a stream of ids as batches of fixed-size lists."""
 
@@ -107,20 +127,14 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, length: i
     spark = docs.sparkSession
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = tokenizer(tokenizer_file), TaskContext.get().partitionId()
-        dtype = np.dtype("<u2" if encoder.get_vocab_size() <= 1 << 16 else "<u4")
-
-        def encode(texts: list[str]) -> list[bytes]:
-            return [np.array(e.ids, dtype=dtype).tobytes() for e in encoder.encode_batch(texts, add_special_tokens=False)]
-
-        later_words = WordMemo(lambda new: encode([f" {w}" for w in new]))
+        encoder, part = _encoder(tokenizer_file), TaskContext.get().partitionId()
+        dtype = encoder.dtype
         end, path = np.array([end_id], dtype=dtype).tobytes(), f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
         writer, at = None, 0
         for batch in batches:
             counts = []
             for text in batch.column("text").to_pylist():
-                first, rest = word_starts(text or "")
-                ids = b"".join([*encode([first]), *later_words(rest), end])
+                ids = encoder.encode(text or "") + end
                 writer = writer or _SequenceWriter(path, length, dtype)
                 writer.add(ids)
                 counts.append(len(ids) // dtype.itemsize)
