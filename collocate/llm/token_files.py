@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -35,17 +36,20 @@ class _Encoder:
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = tokenizer(tokenizer_file)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.later_words = WordMemo(lambda new: self._encode([f" {w}" for w in new]))
+        self.later_words = WordMemo(lambda new: self._encode([f" {w}" for w in new]), limit=24_000_000)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        kind = "H" if self.dtype.itemsize == 2 else "I"
+        return [array(kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
         first, rest = word_starts(text)
         return b"".join([*self._encode([first]), *self.later_words(rest)])
 
 
-_encoder = lru_cache(maxsize=2)(_Encoder)
+@lru_cache(maxsize=2)
+def _encoder(tokenizer_file: str) -> _Encoder:
+    return _Encoder(tokenizer_file)
 
 
 class _SequenceWriter:
