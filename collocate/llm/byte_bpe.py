@@ -10,17 +10,14 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from functools import lru_cache
-from itertools import chain
 
-import regex
+import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from collocate.llm.texts import WordMemo, map_texts, word_starts
-
-# Contractions, words, numbers and punctuation with the space before them, and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from collocate.llm.texts import SPLIT_PATTERN, WordEncoder, map_texts
 
 _LETTER_OF_BYTE = {b: 0x100 + b for b in range(256)}
 
@@ -61,22 +58,18 @@ class ByteBPE:
 
     def __init__(self, vocabulary: list[bytes], pattern: str = SPLIT_PATTERN) -> None:
         self.vocabulary = vocabulary
-        self.split = regex.compile(pattern).findall
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(vocabulary))
-        self.later_words = WordMemo(lambda new: self._encode([f" {w}" for w in new]))
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        parts = [self.split(t) for t in texts]
-        letters = [as_letters(p.encode()) for p in chain.from_iterable(parts)]
-        ids = iter(self.model.encode(letters, num_threads=1))
-        return [list(chain.from_iterable(next(ids) for _ in p)) for p in parts]
-
-    def encode(self, text: str) -> list[int]:
-        first, rest = word_starts(text)
-        return list(chain(self._encode([first])[0], chain.from_iterable(self.later_words(rest))))
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.vocabulary.__getitem__, ids))
+        model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(vocabulary))
+
+        def encode(parts: list[str]) -> list[bytes]:
+            return [array("i", ids).tobytes() for ids in model.encode([as_letters(p.encode()) for p in parts], num_threads=1)]
+
+        self.encoder = WordEncoder(encode, pattern)
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(self.encoder.encode(text), dtype=np.int32)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.vocabulary.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=2)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, islice
 from typing import Any
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,18 +22,16 @@ _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(
 # so what follows is encoded the same way on its own.
 _WORD_START = re.compile(r" (?=\S)(?<=\S )")
 
+# The parts that byte-level tokenizers encode apart: contractions, then words, numbers and
+# punctuation with the space before them, then other white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def words(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8, A-Z in lower case; none for null."""
     return text.encode().translate(_WORD_BYTES).split() if text else []
 
 
-def word_starts(text: str) -> tuple[str, list[str]]:
-    """The first word, and all later ones without the single space that each began with."""
-    first, *rest = _WORD_START.split(text)
-    return first, rest
-
-
 class WordMemo:
     """A function of single words, computed in bulk and remembered for later texts.
 
@@ -54,6 +54,29 @@ class WordMemo:
         return map(self.known.__getitem__, parts)
 
 
+class WordEncoder:
+    """Encodes texts with a function of parts that a byte-level tokenizer keeps apart.
+
+    ``encode_parts`` returns the ids of each part as bytes. Each distinct part and each distinct
+    word is encoded once while the memos hold it. ``special`` strings are recognised by the
+    tokenizer itself, so that words with them are left whole.
+    """
+
+    def __init__(self, encode_parts: Callable[[list[str]], list[bytes]], pattern: str = SPLIT_PATTERN, special: Sequence[str] = ()) -> None:
+        self.split, self.special = regex.compile(pattern).findall, special
+        self.parts = WordMemo(encode_parts, limit=16_000_000)
+        self.later_words = WordMemo(lambda new: self._encode([f" {w}" for w in new]))
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        parts = [[t] if any(s in t for s in self.special) else self.split(t) for t in texts]
+        ids = self.parts(list(chain.from_iterable(parts)))
+        return [b"".join(islice(ids, len(p))) for p in parts]
+
+    def encode(self, text: str) -> bytes:
+        first, *rest = _WORD_START.split(text)
+        return b"".join([*self._encode([first]), *self.later_words(rest)])
+
+
 @lru_cache(maxsize=4)
 def tokenizer(path: str):
     """A tokenizer of the tokenizers library, loaded once in each Python process."""

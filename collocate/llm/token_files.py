@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from collocate.llm.texts import WordMemo, tokenizer, word_starts
+from collocate.llm.texts import WordEncoder, tokenizer
 
 SEQUENCE = 2_048
 END_ID = 0
@@ -30,26 +30,16 @@ _BATCH = 512  # sequences in one record batch
 INDEX = "part int, file string, doc_id long, at long, n_tokens long"
 
 
-class _Encoder:
-    """Texts as the bytes of their ids, in the smallest unsigned type that holds the vocabulary."""
-
-    def __init__(self, tokenizer_file: str) -> None:
-        self.tokenizer = tokenizer(tokenizer_file)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.later_words = WordMemo(lambda new: self._encode([f" {w}" for w in new]), limit=24_000_000)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        kind = "H" if self.dtype.itemsize == 2 else "I"
-        return [array(kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        first, rest = word_starts(text)
-        return b"".join([*self._encode([first]), *self.later_words(rest)])
+@lru_cache(maxsize=2)
+def _encoder(tokenizer_file: str) -> tuple[WordEncoder, np.dtype]:
+    """An encoder, and the smallest unsigned type that holds its ids."""
+    known = tokenizer(tokenizer_file)
+    kind = "H" if known.get_vocab_size() <= 1 << 16 else "I"
 
+    def encode(parts: list[str]) -> list[bytes]:
+        return [array(kind, e.ids).tobytes() for e in known.encode_batch_fast(parts, add_special_tokens=False)]
 
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_file: str) -> _Encoder:
-    return _Encoder(tokenizer_file)
+    return WordEncoder(encode, special=[t.content for t in known.get_added_tokens_decoder().values()]), np.dtype(kind)
 
 
 class _SequenceWriter:
@@ -131,8 +121,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, length: i
     spark = docs.sparkSession
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _encoder(tokenizer_file), TaskContext.get().partitionId()
-        dtype = encoder.dtype
+        (encoder, dtype), part = _encoder(tokenizer_file), TaskContext.get().partitionId()
         end, path = np.array([end_id], dtype=dtype).tobytes(), f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
         writer, at = None, 0
         for batch in batches:
