@@ -14,10 +14,15 @@ from array import array
 from functools import lru_cache
 
 import numpy as np
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from collocate.llm.texts import SPLIT_PATTERN, WordEncoder, map_texts
+from collocate.llm.texts import WordEncoder, map_texts
+
+# The parts that byte-level tokenizers encode apart: contractions, then words, numbers and
+# punctuation with the space before them, then other white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LETTER_OF_BYTE = {b: 0x100 + b for b in range(256)}
 
@@ -60,10 +65,13 @@ class ByteBPE:
         self.vocabulary = vocabulary
         model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(vocabulary))
 
-        def encode(parts: list[str]) -> list[bytes]:
-            return [array("i", ids).tobytes() for ids in model.encode([as_letters(p.encode()) for p in parts], num_threads=1)]
+        split = regex.compile(pattern).findall
+
+        def encode(text: str) -> bytes:
+            parts = [as_letters(p.encode()) for p in split(text)]
+            return b"".join(array("i", ids).tobytes() for ids in model.encode(parts, num_threads=1))
 
-        self.encoder = WordEncoder(encode, pattern)
+        self.encoder = WordEncoder(encode)
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self.encoder.encode(text), dtype=np.int32)

@@ -5,11 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, islice
 from typing import Any
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,63 +16,58 @@ from pyspark.sql.pandas.types import to_arrow_schema
 # Digits, letters of any case and every byte of a non-ASCII character belong to words.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
+# Rows whose texts and results a task holds as Python objects at a time.
+_ROWS = 1_000
+
 # A single space between two visible characters. Byte-level tokenizers start a new word there,
 # so what follows is encoded the same way on its own.
 _WORD_START = re.compile(r" (?=\S)(?<=\S )")
 
-# The parts that byte-level tokenizers encode apart: contractions, then words, numbers and
-# punctuation with the space before them, then other white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
 def words(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8, A-Z in lower case; none for null."""
     return text.encode().translate(_WORD_BYTES).split() if text else []
 
 
-class WordMemo:
-    """A function of single words, computed in bulk and remembered for later texts.
+class WordMemo(dict):
+    """Results of a function of one word, each computed when it is first looked up.
 
-    ``compute`` takes a list of words and returns one result for each. Memory stays bounded:
-    everything is forgotten once ``limit`` characters are held, with 8 more for each word. The
-    default holds about 700,000 words; a Python process keeps its memo from task to task.
+    Memory stays bounded: ``trim`` forgets everything once ``limit`` characters are held, with 8
+    more for each word. The default holds about 1,400,000 words; a Python process keeps its memo
+    from task to task.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], limit: int = 12_000_000) -> None:
+    def __init__(self, compute: Callable[[Any], Any], limit: int = 24_000_000) -> None:
+        super().__init__()
         self.compute, self.limit, self.size = compute, limit, 0
-        self.known: dict[str, Any] = {}
 
-    def __call__(self, parts: list[str]) -> Iterator[Any]:
+    def __missing__(self, word: Any) -> Any:
+        self[word] = result = self.compute(word)
+        self.size += len(word) + 8
+        return result
+
+    def trim(self) -> None:
         if self.size > self.limit:
-            self.known.clear()
+            self.clear()
             self.size = 0
-        if new := list(set(parts).difference(self.known)):
-            self.known.update(zip(new, self.compute(new)))
-            self.size += sum(map(len, new)) + 8 * len(new)
-        return map(self.known.__getitem__, parts)
+
+    def of_all(self, words: Iterable[Any]) -> Iterator[Any]:
+        self.trim()
+        return map(self.__getitem__, words)
 
 
 class WordEncoder:
-    """Encodes texts with a function of parts that a byte-level tokenizer keeps apart.
+    """Encodes texts with the encoder of a byte-level tokenizer, each distinct word once.
 
-    ``encode_parts`` returns the ids of each part as bytes. Each distinct part and each distinct
-    word is encoded once while the memos hold it. ``special`` strings are recognised by the
-    tokenizer itself, so that words with them are left whole.
+    ``encode`` returns the ids of a string as bytes. Words keep the space before them.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], list[bytes]], pattern: str = SPLIT_PATTERN, special: Sequence[str] = ()) -> None:
-        self.split, self.special = regex.compile(pattern).findall, special
-        self.parts = WordMemo(encode_parts, limit=16_000_000)
-        self.later_words = WordMemo(lambda new: self._encode([f" {w}" for w in new]))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        parts = [[t] if any(s in t for s in self.special) else self.split(t) for t in texts]
-        ids = self.parts(list(chain.from_iterable(parts)))
-        return [b"".join(islice(ids, len(p))) for p in parts]
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self.one = encode
+        self.later_words = WordMemo(lambda word: encode(f" {word}"))
 
     def encode(self, text: str) -> bytes:
         first, *rest = _WORD_START.split(text)
-        return b"".join([*self._encode([first]), *self.later_words(rest)])
+        return b"".join([self.one(first), *self.later_words.of_all(rest)])
 
 
 @lru_cache(maxsize=4)
@@ -105,8 +98,8 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[str | None], tuple]]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, arrow = make(), to_arrow_schema(schema)
-        for batch in batches:
-            results = list(zip(*map(one, batch.column(text).to_pylist()))) or [()] * len(new)
+        for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
+            results = list(zip(*map(one, batch.column(text).to_pylist())))
             columns = [batch.column(c) for c in keep]
             columns += [pa.array(r, f.type) for r, f in zip(results, list(arrow)[len(keep):])]
             yield pa.RecordBatch.from_arrays(columns, schema=arrow)

@@ -23,7 +23,7 @@ OVERLAP_CHARS = 1_024
 def _word_counts(tokenizer_file: str) -> WordMemo:
     """Tokens of single words."""
     encoder = tokenizer(tokenizer_file)
-    return WordMemo(lambda new: map(len, encoder.encode_batch(new, add_special_tokens=False)), limit=24_000_000)
+    return WordMemo(lambda word: len(encoder.encode(word, add_special_tokens=False)))
 
 
 def _token_starts(encoder, text: str, begin: int, end: int) -> np.ndarray:
@@ -74,7 +74,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk: int = CHUNK_CHARS,
 
         def count(text: str | None) -> tuple[int, int]:
             text = text or ""
-            n = count_spliced(encoder, text, chunk, overlap) if len(text) > chunk else sum(memo(text.split(" ")))
+            n = count_spliced(encoder, text, chunk, overlap) if len(text) > chunk else sum(memo.of_all(text.split(" ")))
             return len(text.encode()), n
 
         return count

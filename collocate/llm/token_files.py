@@ -36,10 +36,10 @@ def _encoder(tokenizer_file: str) -> tuple[WordEncoder, np.dtype]:
     known = tokenizer(tokenizer_file)
     kind = "H" if known.get_vocab_size() <= 1 << 16 else "I"
 
-    def encode(parts: list[str]) -> list[bytes]:
-        return [array(kind, e.ids).tobytes() for e in known.encode_batch_fast(parts, add_special_tokens=False)]
+    def encode(text: str) -> bytes:
+        return array(kind, known.encode(text, add_special_tokens=False).ids).tobytes()
 
-    return WordEncoder(encode, special=[t.content for t in known.get_added_tokens_decoder().values()]), np.dtype(kind)
+    return WordEncoder(encode), np.dtype(kind)
 
 
 class _SequenceWriter:

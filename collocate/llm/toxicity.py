@@ -82,10 +82,10 @@ def _reader(lexicon: list[bytes]):
     """For a text: the positions of lexicon forms in it, and the votes as bits."""
     position = {form: i for i, form in enumerate(lexicon)}
     voter = [zlib.crc32(form[:4]) % LEXICON_VOTERS for form in lexicon]  # a word votes with its stems
-    memo = WordMemo(lambda new: [[position[f] for f in _forms(w) if f in position] for w in new])
+    memo = WordMemo(lambda word: [position[f] for f in _forms(word) if f in position], limit=8_000_000)
 
     def read(text: str | None) -> tuple[list[int], int]:
-        found = sorted({i for forms in memo(list(set(words(text)))) for i in forms})
+        found = sorted({i for forms in memo.of_all(set(words(text))) for i in forms})
         votes = {voter[i] for i in found}
         votes |= {LEXICON_VOTERS + i for i, p in enumerate(PATTERNS) if text and p.search(text)}
         return found, sum(1 << v for v in votes)
