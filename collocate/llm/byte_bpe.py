@@ -12,6 +12,7 @@ import base64
 import struct
 from array import array
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import regex
@@ -67,9 +68,10 @@ class ByteBPE:
 
         split = regex.compile(pattern).findall
 
-        def encode(text: str) -> bytes:
-            parts = [as_letters(p.encode()) for p in split(text)]
-            return b"".join(array("i", ids).tobytes() for ids in model.encode(parts, num_threads=1))
+        def encode(texts: list[str]) -> list[bytes]:
+            parts = [[as_letters(p.encode()) for p in split(t)] for t in texts]
+            ids = iter(model.encode(list(chain.from_iterable(parts)), num_threads=1))
+            return [array("i", chain.from_iterable(islice(ids, len(p)))).tobytes() for p in parts]
 
         self.encoder = WordEncoder(encode)
 

@@ -45,6 +45,11 @@ class WordMemo(dict):
         self.size += len(word) + 8
         return result
 
+    def add(self, known: Iterable[tuple[Any, Any]]) -> None:
+        for word, result in known:
+            self[word] = result
+            self.size += len(word) + 8
+
     def trim(self) -> None:
         if self.size > self.limit:
             self.clear()
@@ -58,16 +63,20 @@ class WordMemo(dict):
 class WordEncoder:
     """Encodes texts with the encoder of a byte-level tokenizer, each distinct word once.
 
-    ``encode`` returns the ids of a string as bytes. Words keep the space before them.
+    ``encode_all`` returns the ids of each string as bytes. Words keep the space before them.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self.one = encode
-        self.later_words = WordMemo(lambda word: encode(f" {word}"))
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]]) -> None:
+        self.encode_all = encode_all
+        self.later_words = WordMemo(lambda word: encode_all([f" {word}"])[0])
 
     def encode(self, text: str) -> bytes:
         first, *rest = _WORD_START.split(text)
-        return b"".join([self.one(first), *self.later_words.of_all(rest)])
+        self.later_words.trim()
+        new = list(set(rest).difference(self.later_words))
+        ids = self.encode_all([first, *(f" {word}" for word in new)])
+        self.later_words.add(zip(new, ids[1:]))
+        return b"".join([ids[0], *map(self.later_words.__getitem__, rest)])
 
 
 @lru_cache(maxsize=4)

@@ -36,8 +36,8 @@ def _encoder(tokenizer_file: str) -> tuple[WordEncoder, np.dtype]:
     known = tokenizer(tokenizer_file)
     kind = "H" if known.get_vocab_size() <= 1 << 16 else "I"
 
-    def encode(text: str) -> bytes:
-        return array(kind, known.encode(text, add_special_tokens=False).ids).tobytes()
+    def encode(texts: list[str]) -> list[bytes]:
+        return [array(kind, e.ids).tobytes() for e in known.encode_batch_fast(texts, add_special_tokens=False)]
 
     return WordEncoder(encode), np.dtype(kind)
 
