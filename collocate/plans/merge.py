@@ -1,16 +1,10 @@
-"""Incremental merge of daily load batches into a stored pair-count table.
+"""Incremental merge of load batches into a stored pair-count table.
 
-The stored table lives in a folder of versions: ``v<day>/counts`` holds the full table after the
-batch of that UTC day was merged, and ``v<day>/ids`` holds the record ids that batch merged.
-A batch:
-
-1. takes the day's kept load records, one per ``rec_id``, minus ids merged by earlier batches;
-2. sums them per ``(decade, w1, w2)`` and upserts into the latest version -- existing keys add
-   the batch's sum, new keys are inserted -- by a union and an aggregate (a partial sum per key);
-3. writes the new version and the batch's ids; a version counts only once committed.
-
-Re-running a batch whose version is complete changes nothing. The last version equals one
-recount of all loads.
+Each batch adds a folder ``v<day>`` (``v<day>.2`` and so on for further batches of a day):
+``records`` holds the kept load records that were new, and ``counts`` their sums per
+``(decade, w1, w2)``. The table is the sum over all folders, so a merge writes only what it adds.
+Which records are new is decided by their ids alone: one that arrives late, for a day merged
+before, is counted, and merging the same batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -29,7 +23,7 @@ PAIR_COUNTS_SCHEMA = T.StructType([
     T.StructField("w2", T.StringType()), T.StructField("c12", T.LongType()),
 ])
 SECONDS_PER_DAY = 86_400
-IDS_SCHEMA = T.StructType([T.StructField("rec_id", T.LongType()), T.StructField("day", T.StringType())])
+IDS_SCHEMA = T.StructType([T.StructField("rec_id", T.LongType())])
 
 
 def kept_load_records(loads: DataFrame, corpus: str = "eng-all", stop_list: str = "eng") -> DataFrame:
@@ -47,71 +41,45 @@ def kept_load_records(loads: DataFrame, corpus: str = "eng-all", stop_list: str
 
 
 class PairCountStore:
-    """A stored pair-count table under ``root`` that grows one daily batch at a time.
+    """A stored pair-count table under ``root`` that grows by one folder for each batch.
 
-    Version ``v<day>`` holds ``ids`` (record ids the batch merged, written first) and ``counts``
-    (the whole table after the batch, written last). A version is complete once ``counts`` has
-    committed; incomplete versions are never read, and a rerun writes a new attempt beside them.
+    A folder is complete once ``counts``, written last, has committed; others are never read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _version(self, day: str) -> str:
-        return f"{self.root}/v{day}"
+    def _complete(self) -> list[str]:
+        folders = [f"{self.root}/{n}" for n in paths.list_names(self.spark, self.root) if n.startswith("v")]
+        return [f for f in folders if paths.is_complete(self.spark, f + "/counts")]
 
     def merged_days(self) -> list[str]:
-        """Days whose version is complete, in order."""
-        days = sorted({n[1:].split(".")[0] for n in paths.list_names(self.spark, self.root)
-                       if n.startswith("v")})
-        return [d for d in days if self._complete(d) is not None]
-
-    def _complete(self, day: str) -> str | None:
-        """The first attempt folder of the day's version whose counts committed."""
-        i = 1
-        while paths.exists(self.spark, staging.attempt_path(self._version(day), i)):
-            folder = staging.attempt_path(self._version(day), i)
-            if paths.is_complete(self.spark, folder + "/counts"):
-                return folder
-            i += 1
-        return None
+        """Days with at least one merged batch, in order."""
+        return sorted({f.rsplit("/v", 1)[1].split(".")[0] for f in self._complete()})
+
+    def _read(self, part: str, schema: T.StructType) -> DataFrame:
+        folders = [f"{f}/{part}" for f in self._complete()]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def table(self) -> DataFrame:
-        """The latest complete version (empty before the first batch)."""
-        days = self.merged_days()
-        if not days:
-            return self.spark.createDataFrame([], PAIR_COUNTS_SCHEMA)
-        return staging.read_table(self.spark, self._complete(days[-1]) + "/counts", PAIR_COUNTS_SCHEMA)
-
-    def merged_ids(self) -> DataFrame:
-        """Record ids merged by complete versions."""
-        folders = [self._complete(d) + "/ids" for d in self.merged_days()]
-        folders = [f for f in folders if paths.is_complete(self.spark, f)]
-        if not folders:
-            return self.spark.createDataFrame([], IDS_SCHEMA)
-        return self.spark.read.schema(IDS_SCHEMA).parquet(*folders)
+        """The counts of all merged batches (empty before the first)."""
+        return self._read("counts", PAIR_COUNTS_SCHEMA).groupBy("decade", "w1", "w2").agg(F.sum("c12").alias("c12"))
 
     def merge(self, batch: DataFrame, day: str) -> bool:
-        """Merge one day's kept records; returns False when that day was merged before."""
-        done = self.merged_days()
-        if day in done:
+        """Add the kept records of a batch that were not merged before; False if there are none."""
+        new = batch.join(self._read("records", IDS_SCHEMA), "rec_id", "left_anti")
+        if new.isEmpty():
             return False
-        if done and day < done[-1]:
-            raise ValueError(f"batch {day} is older than the merged batch {done[-1]}; merge in day order")
-        new = batch.join(self.merged_ids().select("rec_id"), "rec_id", "left_anti")
-        delta = new.groupBy("decade", "w1", "w2").agg(F.sum("match_count").alias("c12"))
-        merged = self.table().unionByName(delta).groupBy("decade", "w1", "w2") \
-            .agg(F.sum("c12").alias("c12"))
-        folder = staging.free_attempt(self.spark, self._version(day))
-        new.select("rec_id", F.lit(day).alias("day")).write.mode("errorifexists").parquet(folder + "/ids")
-        staging.save_table(merged, folder + "/counts")
+        folder = staging.free_attempt(self.spark, f"{self.root}/v{day}")
+        records = staging.stage(new, folder + "/records")
+        staging.save_table(records.groupBy("decade", "w1", "w2").agg(F.sum("match_count").alias("c12")), folder + "/counts")
         return True
 
 
 def merge_daily(spark: SparkSession, loads: DataFrame, root: str, corpus: str = "eng-all",
                 stop_list: str = "eng") -> DataFrame:
-    """Merge every UTC day of ``loads`` in day order into the store at ``root``; returns the table.
+    """Merge every UTC day of ``loads`` into the store at ``root``; returns the table.
 
     The day list (one short string per day, from a scan of ``loaded_at`` alone) is the only thing
     brought to the driver. Each batch is a ``loaded_at`` range, which the Parquet scan filters.

@@ -85,6 +85,12 @@ def extract_collocations_from_loads(spark: SparkSession, data_dir: str) -> DataF
     return CollocationJob(bigrams, paths.new_run_folder(spark, "loads-collocations")).run()
 
 
+def heb_collocations_from_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole Hebrew job over the load log, each record counted once; report written."""
+    bigrams = L.load_bigrams(read_loads(spark, data_dir), "heb-all", "heb")
+    return CollocationJob(bigrams, paths.new_run_folder(spark, "heb-loads-collocations")).run()
+
+
 def incremental_pair_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """English pair counts built by merging the load log one UTC day at a time."""
     return merge_daily(spark, read_loads(spark, data_dir), paths.new_run_folder(spark, "pair-count-store"))

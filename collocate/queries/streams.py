@@ -28,6 +28,10 @@ GROUP BY corpus, date_trunc('hour', loaded_at)"""
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load log, whether it is one file or a folder of part files; a missing one raises."""
+    table = f"{data_dir}/{LOADS_FILE}"
+    if paths.is_folder(spark, table):
+        return S.read_load_stream(spark, table)
     return S.read_load_stream(spark, data_dir, file_glob=LOADS_FILE)
 
 

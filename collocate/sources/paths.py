@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A table folder is complete once its job committed, which writes ``_SUCCESS`` last."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

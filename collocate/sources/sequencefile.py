@@ -8,17 +8,17 @@ schema. A large corpus is best converted once (``plans.convert``) and read as Pa
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+
+from collocate.sources.tables import LINES_SCHEMA
 
 LONG = "org.apache.hadoop.io.LongWritable"
 TEXT = "org.apache.hadoop.io.Text"
-LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
 
 
 def read_sequencefile(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """The text values of a SequenceFile corpus as ``line STRING``; keys are dropped."""
+    """The text values of a SequenceFile corpus as ``line``, with a null ``rec_key``: keys are dropped."""
     rdd = spark.sparkContext.sequenceFile(path, LONG, TEXT, minSplits=min_partitions)
-    return spark.createDataFrame(rdd.map(lambda kv: (kv[1],)), LINE_SCHEMA)
+    return spark.createDataFrame(rdd.map(lambda kv: (None, kv[1])), LINES_SCHEMA, verifySchema=False)
 
 
 def write_sequencefile(lines: DataFrame, path: str) -> None:

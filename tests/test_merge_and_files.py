@@ -30,6 +30,13 @@ def test_daily_merge_equals_recount_and_reruns_change_nothing(spark, data_dir, o
     assert sorted(store.table().collect()) == sorted(expected.collect())
 
 
+def test_late_records_of_a_merged_day_are_counted(spark, data_dir, out_dir):
+    loads = read_loads(spark, os.path.join(data_dir, "sf0.001", "gram_loads.parquet"))
+    merge_daily(spark, loads.where("rec_id % 5 <> 0"), out_dir)
+    table = merge_daily(spark, loads, out_dir)
+    assert sorted(table.collect()) == sorted(counts.pair_counts(load_bigrams(loads)).collect())
+
+
 def test_sequencefile_round_trip_keeps_every_line(spark, out_dir):
     # made up: keys above 2^32 like the corpus record keys, with odd text values
     lines = [r[0] for r in RECORD_RULES] + ["trailing cr\r", "", "\U0001F600 x\t1\t2"]

@@ -43,3 +43,12 @@ def test_restart_from_checkpoint_counts_each_record_once(spark, data_dir, out_di
     again = S.stream_decade_totals(S.read_load_stream(spark, src, files_per_batch=2), job)
     expected = load_bigrams(loads).groupBy("decade").agg(F.sum("match_count").alias("n"))
     assert sorted(again.collect()) == sorted(expected.collect())
+
+
+def test_stream_of_a_folder_equals_that_of_one_file(spark, data_dir, out_dir):
+    from collocate.queries.streams import streaming_decade_totals
+
+    source = os.path.join(data_dir, "sf0.001")
+    spark.read.parquet(f"{source}/gram_loads.parquet").repartition(3).write.parquet(f"{out_dir}/gram_loads.parquet")
+    found = streaming_decade_totals(spark, out_dir).collect()
+    assert found and sorted(found) == sorted(streaming_decade_totals(spark, source).collect())
