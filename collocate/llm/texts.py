@@ -73,7 +73,7 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         first, *rest = _WORD_START.split(text)
         self.later_words.trim()
-        new = list(set(rest).difference(self.later_words))
+        new = [word for word in set(rest) if word not in self.later_words]
         ids = self.encode_all([first, *(f" {word}" for word in new)])
         self.later_words.add(zip(new, ids[1:]))
         return b"".join([ids[0], *map(self.later_words.__getitem__, rest)])
