@@ -15,11 +15,12 @@ from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from collocate.llm.texts import WordEncoder, map_texts
+from collocate.llm.texts import WordEncoder, map_text_batches
 
 # The parts that byte-level tokenizers encode apart: contractions, then words, numbers and
 # punctuation with the space before them, then other white space.
@@ -63,7 +64,7 @@ class ByteBPE:
     """Encoder and decoder of one vocabulary."""
 
     def __init__(self, vocabulary: list[bytes], pattern: str = SPLIT_PATTERN) -> None:
-        self.vocabulary = vocabulary
+        self.vocabulary = pa.array(vocabulary, pa.binary())
         model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(vocabulary))
 
         split = regex.compile(pattern).findall
@@ -73,13 +74,14 @@ class ByteBPE:
             ids = iter(model.encode(list(chain.from_iterable(parts)), num_threads=1))
             return [array("i", chain.from_iterable(islice(ids, len(p)))).tobytes() for p in parts]
 
-        self.encoder = WordEncoder(encode)
+        self.encode = WordEncoder(encode, "i").encode
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self.encoder.encode(text), dtype=np.int32)
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.vocabulary.__getitem__, ids.tolist()))
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids."""
+        tokens = self.vocabulary.take(ids.values)
+        _, ends, data = tokens.buffers()
+        starts = np.frombuffer(ends, np.int32, len(tokens) + 1)[ids.offsets.to_numpy()]
+        return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(starts), data])
 
 
 @lru_cache(maxsize=2)
@@ -101,10 +103,10 @@ def encode_documents(docs: DataFrame, ranks_file: str, decoded: bool = False) ->
     def make():
         bpe = load_ranks(ranks_file)
 
-        def run(text: str | None) -> tuple:
-            ids = bpe.encode(text or "")
-            return (ids, bpe.decode(ids)) if decoded else (ids,)
+        def run(texts: list[str | None]) -> list[pa.Array]:
+            ids = bpe.encode(texts)
+            return [ids, bpe.decode(ids)] if decoded else [ids]
 
         return run
 
-    return map_texts(docs, make, "ids array<int>" + ", decoded binary" * decoded)
+    return map_text_batches(docs, make, "ids array<int>" + ", decoded binary" * decoded)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,25 +66,45 @@ class WordMemo(dict):
 class WordEncoder:
     """Encodes texts with the encoder of a byte-level tokenizer, each distinct word once.
 
-    ``encode_all`` returns the ids of each string as bytes. Words keep the space before them.
+    ``encode_all`` returns the ids of each string as bytes of ``dtype``. Words keep the space
+    before them. A batch of texts is taken apart, looked up and put together as Arrow arrays.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]]) -> None:
-        self.encode_all = encode_all
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], dtype: str) -> None:
+        self.encode_all, self.dtype = encode_all, np.dtype(dtype)
         self.later_words = WordMemo(lambda word: encode_all([f" {word}"])[0])
 
-    def encode(self, text: str) -> bytes:
-        first, *rest = _WORD_START.split(text)
+    def encode(self, texts: Sequence[str | None]) -> pa.ListArray:
+        """The ids of each text; none for null."""
+        parts = [_WORD_START.split(text or "") for text in texts]
+        later = pa.array(chain.from_iterable(p[1:] for p in parts), pa.string()).dictionary_encode()
+        distinct = later.dictionary.to_pylist()
         self.later_words.trim()
-        new = [word for word in set(rest) if word not in self.later_words]
-        ids = self.encode_all([first, *(f" {word}" for word in new)])
-        self.later_words.add(zip(new, ids[1:]))
-        return b"".join([ids[0], *map(self.later_words.__getitem__, rest)])
+        new = [word for word in distinct if word not in self.later_words]
+        ids = self.encode_all([*(p[0] for p in parts), *(f" {word}" for word in new)])
+        self.later_words.add(zip(new, ids[len(parts):]))
+
+        # One list of ids for each first word, then one for each distinct later word.
+        lists = ids[:len(parts)] + [self.later_words[word] for word in distinct]
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // self.dtype.itemsize
+        known = pa.ListArray.from_arrays(_offsets(sizes), np.frombuffer(b"".join(lists), self.dtype))
+        n_words = np.fromiter(map(len, parts), np.int64, len(parts))
+        places = np.insert(later.indices.to_numpy().astype(np.int64) + len(parts), _offsets(n_words - 1)[:-1], np.arange(len(parts)))
+        found = known.take(pa.array(places))
+        return pa.ListArray.from_arrays(found.offsets.take(_offsets(n_words)), found.values)
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
 
 
 @lru_cache(maxsize=4)
 def tokenizer(path: str):
-    """A tokenizer of the tokenizers library, loaded once in each Python process."""
+    """A tokenizer of the tokenizers library, loaded once in each Python process.
+
+    It uses one thread, as a task has one core.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     loaded = Tokenizer.from_file(path)
@@ -95,9 +118,9 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("document"), "text")
 
 
-def map_texts(docs: DataFrame, make: Callable[[], Callable[[str | None], tuple]], fields: str | T.StructType,
-              text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` and the results of one function of each text, row by row.
+def map_text_batches(docs: DataFrame, make: Callable[[], Callable[[list], Sequence]], fields: str | T.StructType,
+                     text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and those that one function makes of each batch of texts.
 
     ``make`` is called once in each task and returns that function, so that it can hold
     tables. Only the named columns are read; a narrow step, without a shuffle.
@@ -106,11 +129,26 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[str | None], tuple]]
     schema = T.StructType([docs.schema[c] for c in keep] + new.fields)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, arrow = make(), to_arrow_schema(schema)
-        for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
-            results = list(zip(*map(one, batch.column(text).to_pylist())))
+        columns_of, arrow = make(), to_arrow_schema(schema)
+        for batch in row_slices(batches):
+            results = zip(columns_of(batch.column(text).to_pylist()), list(arrow)[len(keep):])
             columns = [batch.column(c) for c in keep]
-            columns += [pa.array(r, f.type) for r, f in zip(results, list(arrow)[len(keep):])]
+            columns += [r.cast(f.type) if isinstance(r, pa.Array) else pa.array(r, f.type) for r, f in results]
             yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
     return docs.select(*dict.fromkeys([*keep, text])).mapInArrow(run, schema)
+
+
+def row_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough to hold as Python objects."""
+    return (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS))
+
+
+def map_texts(docs: DataFrame, make: Callable[[], Callable[[str | None], tuple]], fields: str | T.StructType,
+              text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Like ``map_text_batches``, with a function of one text that returns its row of results."""
+    def make_columns():
+        one = make()
+        return lambda texts: list(zip(*map(one, texts)))
+
+    return map_text_batches(docs, make_columns, fields, text, keep)

@@ -21,25 +21,42 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from collocate.llm.texts import WordEncoder, tokenizer
+from collocate.llm.texts import WordEncoder, row_slices, tokenizer
 
 SEQUENCE = 2_048
 END_ID = 0
 _BATCH = 512  # sequences in one record batch
+_JOINED = 100  # words encoded as one string
 
 INDEX = "part int, file string, doc_id long, at long, n_tokens long"
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_file: str) -> tuple[WordEncoder, np.dtype]:
-    """An encoder, and the smallest unsigned type that holds its ids."""
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """An encoder whose ids have the smallest unsigned type that holds them."""
     known = tokenizer(tokenizer_file)
     kind = "H" if known.get_vocab_size() <= 1 << 16 else "I"
+    after_space = np.array([(known.id_to_token(i) or "").startswith("Ġ") for i in range(known.get_vocab_size())])
 
-    def encode(texts: list[str]) -> list[bytes]:
+    def encode_each(texts: list[str]) -> list[bytes]:
         return [array(kind, e.ids).tobytes() for e in known.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return WordEncoder(encode), np.dtype(kind)
+    def encode(texts: list[str]) -> list[bytes]:
+        """Words after a space are encoded in one string and cut where a token begins with a space."""
+        simple = [at for at, t in enumerate(texts) if t.rfind(" ") == 0 and t[1:2].strip()]
+        found: dict[int, bytes] = {}
+        for some in (simple[i:i + _JOINED] for i in range(0, len(simple), _JOINED)):
+            (joined,) = known.encode_batch_fast(["".join([texts[at] for at in some])], add_special_tokens=False)
+            ids = np.array(joined.ids, dtype=kind)
+            cuts = np.flatnonzero(after_space[ids]).tolist()
+            if len(cuts) == len(some):  # otherwise the tokenizer has its own rules for some of them
+                data, size = ids.tobytes(), ids.itemsize
+                found.update((at, data[i * size:j * size]) for at, i, j in zip(some, cuts, [*cuts[1:], len(ids)]))
+        others = [at for at in range(len(texts)) if at not in found]
+        found.update(zip(others, encode_each([texts[at] for at in others])))
+        return [found[at] for at in range(len(texts))]
+
+    return WordEncoder(encode, kind)
 
 
 class _SequenceWriter:
@@ -54,14 +71,14 @@ class _SequenceWriter:
         self.sink = files.open_output_stream(self.path)
         self.file = pa.ipc.new_file(self.sink, self.schema)
 
-    def add(self, ids: bytes) -> None:
+    def add(self, ids: np.ndarray) -> None:
         self.held.append(ids)
-        self.size += len(ids) // self.dtype.itemsize
+        self.size += len(ids)
         if self.size >= _BATCH * self.length:
             self._write(self.size // self.length * self.length)
 
     def _write(self, count: int) -> None:
-        ids = np.frombuffer(b"".join(self.held), dtype=self.dtype)
+        ids = np.concatenate(self.held)
         rest, ids = ids[count:], ids[:count]
         padding = -len(ids) % self.length
         mask = np.arange(len(ids) + padding) < len(ids)
@@ -69,7 +86,7 @@ class _SequenceWriter:
         columns = [pa.FixedSizeListArray.from_arrays(pa.array(v), self.length) for v in (values, mask)]
         for batch in pa.Table.from_arrays(columns, schema=self.schema).to_batches(max_chunksize=_BATCH):
             self.file.write_batch(batch)
-        self.held, self.size = [rest.tobytes()], len(rest)
+        self.held, self.size = [rest.copy()], len(rest)
 
     def close(self) -> None:
         if self.size:
@@ -121,21 +138,18 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, length: i
     spark = docs.sparkSession
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (encoder, dtype), part = _encoder(tokenizer_file), TaskContext.get().partitionId()
-        end, path = np.array([end_id], dtype=dtype).tobytes(), f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
+        encoder, part = _encoder(tokenizer_file), TaskContext.get().partitionId()
+        path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
         writer, at = None, 0
-        for batch in batches:
-            counts = []
-            for text in batch.column("text").to_pylist():
-                ids = encoder.encode(text or "") + end
-                writer = writer or _SequenceWriter(path, length, dtype)
-                writer.add(ids)
-                counts.append(len(ids) // dtype.itemsize)
-            n = len(counts)
-            starts = at + np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+        for batch in row_slices(batches):
+            ids, n = encoder.encode(batch.column("text").to_pylist()), batch.num_rows
+            ends = ids.offsets.to_numpy().astype(np.int64)
+            writer = writer or _SequenceWriter(path, length, encoder.dtype)
+            writer.add(np.insert(ids.values.to_numpy(), ends[1:], end_id))
+            starts = at + ends + np.arange(n + 1)  # each document before has an end id
             at = int(starts[-1])
             yield pa.RecordBatch.from_arrays([pa.array([part] * n, pa.int32()), pa.array([path] * n, pa.string()), batch.column("doc_id"),
-                                              pa.array(starts[:-1]), pa.array(counts, pa.int64())], names=["part", "file", "doc_id", "at", "n_tokens"])
+                                              pa.array(starts[:-1]), pa.array(np.diff(starts))], names=["part", "file", "doc_id", "at", "n_tokens"])
         if writer:
             writer.close()
 
