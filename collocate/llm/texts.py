@@ -6,7 +6,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from typing import Any
 
 import numpy as np
@@ -48,11 +48,6 @@ class WordMemo(dict):
         self.size += len(word) + 8
         return result
 
-    def add(self, known: Iterable[tuple[Any, Any]]) -> None:
-        for word, result in known:
-            self[word] = result
-            self.size += len(word) + 8
-
     def trim(self) -> None:
         if self.size > self.limit:
             self.clear()
@@ -63,33 +58,58 @@ class WordMemo(dict):
         return map(self.__getitem__, words)
 
 
+class WordNumbers(dict):
+    """Numbers words from 0 in the order in which they are first looked up; ``new`` lists the latest."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
 class WordEncoder:
     """Encodes texts with the encoder of a byte-level tokenizer, each distinct word once.
 
     ``encode_all`` returns the ids of each string as bytes of ``dtype``. Words keep the space
-    before them. A batch of texts is taken apart, looked up and put together as Arrow arrays.
+    before them; ``encode_later``, if given, returns the ids of many words, without it, as one
+    array, and how many each has. The ids of known words lie in one array, from which a batch of texts is put
+    together; once it holds more than ``limit`` words, the next batch starts afresh.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], dtype: str) -> None:
-        self.encode_all, self.dtype = encode_all, np.dtype(dtype)
-        self.later_words = WordMemo(lambda word: encode_all([f" {word}"])[0])
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], dtype: str,
+                 encode_later: Callable[[list[str]], tuple[np.ndarray, np.ndarray]] | None = None, limit: int = 1_400_000) -> None:
+        self.encode_later = encode_later or (lambda words: self.encode_each([f" {word}" for word in words]))
+        self.encode_all, self.dtype, self.limit = encode_all, np.dtype(dtype), limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers, self.ids, self.sizes = WordNumbers(), np.zeros(0, self.dtype), np.zeros(0, np.int64)
+
+    def encode_each(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all strings in one array, and how many each has."""
+        ids = self.encode_all(strings)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        return np.frombuffer(b"".join(ids), self.dtype), sizes
 
     def encode(self, texts: Sequence[str | None]) -> pa.ListArray:
         """The ids of each text; none for null."""
+        if len(self.numbers) > self.limit:
+            self._forget()
         parts = [_WORD_START.split(text or "") for text in texts]
-        later = pa.array(chain.from_iterable(p[1:] for p in parts), pa.string()).dictionary_encode()
-        distinct = later.dictionary.to_pylist()
-        self.later_words.trim()
-        new = [word for word in distinct if word not in self.later_words]
-        ids = self.encode_all([*(p[0] for p in parts), *(f" {word}" for word in new)])
-        self.later_words.add(zip(new, ids[len(parts):]))
-
-        # One list of ids for each first word, then one for each distinct later word.
-        lists = ids[:len(parts)] + [self.later_words[word] for word in distinct]
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // self.dtype.itemsize
-        known = pa.ListArray.from_arrays(_offsets(sizes), np.frombuffer(b"".join(lists), self.dtype))
         n_words = np.fromiter(map(len, parts), np.int64, len(parts))
-        places = np.insert(later.indices.to_numpy().astype(np.int64) + len(parts), _offsets(n_words - 1)[:-1], np.arange(len(parts)))
+        later = chain.from_iterable(islice(p, 1, None) for p in parts)
+        numbers = np.fromiter(map(self.numbers.__getitem__, later), np.int64, int(n_words.sum()) - len(parts))
+
+        ids, sizes = self.encode_later(self.numbers.new)
+        self.numbers.new.clear()
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        ids, sizes = self.encode_each([p[0] for p in parts])  # first words follow no space
+        known = pa.ListArray.from_arrays(_offsets(np.concatenate([self.sizes, sizes])), np.concatenate([self.ids, ids]))
+        places = np.insert(numbers, _offsets(n_words - 1)[:-1], np.arange(len(parts)) + len(self.sizes))
         found = known.take(pa.array(places))
         return pa.ListArray.from_arrays(found.offsets.take(_offsets(n_words)), found.values)
 

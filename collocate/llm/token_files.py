@@ -41,22 +41,23 @@ def _encoder(tokenizer_file: str) -> WordEncoder:
     def encode_each(texts: list[str]) -> list[bytes]:
         return [array(kind, e.ids).tobytes() for e in known.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(texts: list[str]) -> list[bytes]:
-        """Words after a space are encoded in one string and cut where a token begins with a space."""
-        simple = [at for at, t in enumerate(texts) if t.rfind(" ") == 0 and t[1:2].strip()]
-        found: dict[int, bytes] = {}
-        for some in (simple[i:i + _JOINED] for i in range(0, len(simple), _JOINED)):
-            (joined,) = known.encode_batch_fast(["".join([texts[at] for at in some])], add_special_tokens=False)
-            ids = np.array(joined.ids, dtype=kind)
-            cuts = np.flatnonzero(after_space[ids]).tolist()
-            if len(cuts) == len(some):  # otherwise the tokenizer has its own rules for some of them
-                data, size = ids.tobytes(), ids.itemsize
-                found.update((at, data[i * size:j * size]) for at, i, j in zip(some, cuts, [*cuts[1:], len(ids)]))
-        others = [at for at in range(len(texts)) if at not in found]
-        found.update(zip(others, encode_each([texts[at] for at in others])))
-        return [found[at] for at in range(len(texts))]
-
-    return WordEncoder(encode, kind)
+    def encode_later(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Many words are encoded as one string and cut where a token begins with a space."""
+        found = [(np.zeros(0, kind), np.zeros(0, np.int64))]
+        for some in (words[i:i + _JOINED] for i in range(0, len(words), _JOINED)):
+            joined = " " + " ".join(some)
+            (encoded,) = known.encode_batch_fast([joined], add_special_tokens=False)
+            ids = np.array(encoded.ids, dtype=kind)
+            cuts = np.flatnonzero(after_space[ids])
+            if joined.count(" ") == len(some) == len(cuts):
+                found.append((ids, np.diff(cuts, append=len(ids))))
+            else:  # a word holds spaces, or the tokenizer has its own rule for one
+                found.append(encoder.encode_each([f" {word}" for word in some]))
+        ids, sizes = zip(*found)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    encoder = WordEncoder(encode_each, kind, encode_later)
+    return encoder
 
 
 class _SequenceWriter:
