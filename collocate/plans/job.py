@@ -9,10 +9,12 @@ Four steps, each ending with a written table under the job's output folder:
 3. ``scores`` -- PMI, NPMI, the decade NPMI sum and the relative NPMI;
 4. ``collocations`` -- pairs meeting either threshold, numbered in report order (``pos``);
    ``report`` -- text lines ``decade w1 w2 npmi``, one folder per decade, in order.
+   Both lie in a folder named after the thresholds.
 
 Every step reads the previous step's table, so a stopped job restarted with ``resume=True``
 reuses each complete table and recomputes only what is missing; an interrupted (incomplete)
-table is never read. Without ``resume`` an existing output folder is refused.
+table is never read. Resumed with other thresholds, only step 4 runs; another period is refused.
+Without ``resume`` an existing output folder is refused.
 
 Shuffles: the pair count, the two word totals (each a partial aggregate), and one join per word
 total, which splits hot words over several tasks. Per-decade values are broadcast after the
@@ -31,7 +33,8 @@ from collocate.sources import paths, report, staging
 DEFAULT_MIN_NPMI = 0.5
 DEFAULT_MIN_REL_NPMI = 0.2
 
-STEP_TABLES = ("counts", "first_words", "totals", "stats", "scores", "collocations", "report")
+# Steps whose result depends on the thresholds.
+SELECTION_STEPS = ("collocations", "report")
 
 
 class CollocationJob:
@@ -63,6 +66,8 @@ class CollocationJob:
 
     # -- helpers ---------------------------------------------------------------------------
     def path(self, table: str) -> str:
+        if table in SELECTION_STEPS:
+            return f"{self.out_dir}/npmi-{float(self.min_npmi)}-rel-{float(self.min_rel_npmi)}/{table}"
         return f"{self.out_dir}/{table}"
 
     def _stage(self, name: str, build) -> DataFrame:
@@ -71,8 +76,11 @@ class CollocationJob:
             if self.resume:
                 done = staging.complete_attempt(self.spark, base)
                 if done is not None:
-                    self._tables[name] = self.spark.read.parquet(done)
-                    return self._tables[name]
+                    table = self.spark.read.parquet(done)
+                    if self.period not in table.columns:
+                        raise ValueError(f"{done} was not made for each {self.period}")
+                    self._tables[name] = table
+                    return table
             self._tables[name] = staging.stage(build(), base, resume=self.resume)
         return self._tables[name]
 

@@ -96,6 +96,24 @@ def test_restart_reuses_complete_steps(spark, out_dir):
     assert result == uninterrupted
 
 
+def test_restart_with_other_thresholds_selects_anew(spark, out_dir):
+    bigrams = kept_bigrams(lines_df(spark, ngram_lines(GOLDEN)), "eng")
+    everything = CollocationJob(bigrams, out_dir, min_npmi=-1.0).run().collect()
+    strict = {"min_npmi": 0.9, "min_rel_npmi": 0.9}
+    resumed = CollocationJob(bigrams.where("false"), out_dir, resume=True, **strict)  # scores come from the first run
+    fresh = CollocationJob(bigrams, out_dir + "-fresh", **strict).run().collect()
+    assert resumed.run().collect() == fresh
+    assert len(fresh) < len(everything)
+    assert not os.path.exists(os.path.join(out_dir, "scores.2"))
+
+
+def test_restart_for_another_period_is_refused(spark, out_dir):
+    bigrams = kept_bigrams(lines_df(spark, ngram_lines(GOLDEN)), "eng")
+    CollocationJob(bigrams, out_dir).counts()
+    with pytest.raises(ValueError, match="year"):
+        CollocationJob(bigrams, out_dir, period="year", resume=True).counts()
+
+
 def test_report_order_matches_positions_on_a_corpus(spark, data_dir, out_dir):
     from collocate.sources.tables import read_lines
     lines = read_lines(spark, os.path.join(data_dir, "sf0.001", "eng_gram_lines.parquet"))
