@@ -50,19 +50,25 @@ def _auc(df: DataFrame, score: str) -> float | None:
     return ev.evaluate(df)
 
 
-def collocation_probabilities(features: DataFrame, judged: DataFrame) -> DataFrame:
-    """``w1, w2, probability`` for every featured pair, trained on judged pairs outside the holdout.
+def collocation_probabilities(scores: DataFrame, judged: DataFrame) -> DataFrame:
+    """``w1, w2, probability`` for every scored pair, trained on judged pairs outside the holdout.
 
-    ``judged`` holds ``w1, w2, label``. When the training pairs lack one of the labels, or the
+    ``judged`` holds ``w1, w2, label``. Features for training are built from the scores of the
+    judged pairs alone and kept in memory while the model is fitted; those of all pairs are
+    aggregated once, to be scored. When the training pairs lack one of the labels, or the
     model ranks the training pairs worse than the best NPMI alone, the probability is the best
     NPMI mapped linearly onto [0, 1], which ranks pairs exactly as the best NPMI does.
     """
     small, ok = checked_broadcast(judged.select("w1", "w2", "label"))
-    labelled = features.join(small if ok else judged.select("w1", "w2", "label"), ["w1", "w2"])
-    train = labelled.where(~holdout()).withColumn("label", F.col("label").cast("double"))
+    small = small.where(~holdout())
+    small = F.broadcast(small) if ok else small
+    train = pair_features(scores.join(small, ["w1", "w2"], "left_semi")).join(small, ["w1", "w2"]) \
+        .withColumn("label", F.col("label").cast("double")).persist()
+    features = pair_features(scores)
     baseline = features.select("w1", "w2", F.least(F.greatest((F.col("best_npmi") + 1) / 2, F.lit(0.0)),
                                                    F.lit(1.0)).alias("probability"))
     if train.select("label").distinct().count() < 2:
+        train.unpersist()
         return baseline
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
@@ -73,6 +79,7 @@ def collocation_probabilities(features: DataFrame, judged: DataFrame) -> DataFra
     trained = model.transform(train).withColumn("p", vector_to_array("probability")[1])
     model_auc = _auc(trained, "p")
     base_auc = _auc(train, "best_npmi")
+    train.unpersist()
     if model_auc is None or (base_auc is not None and model_auc < base_auc):
         return baseline
     return model.transform(features).select("w1", "w2", vector_to_array("probability")[1].alias("probability"))

@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from collocate.operators.joins import HOT_ROWS, join_group_totals
-
 
 def pair_counts(bigrams: DataFrame, period: str = "decade") -> DataFrame:
     """One row per ordered, case-sensitive pair and period: ``c12 = sum(match_count)``."""
@@ -32,22 +30,3 @@ def second_word_counts(pairs: DataFrame, period: str = "decade", with_rows: bool
 def decade_totals(pairs: DataFrame, period: str = "decade") -> DataFrame:
     """``n``: kept bigram occurrences per period (not words), and the number of distinct pairs."""
     return pairs.groupBy(period).agg(F.sum("c12").alias("n"), F.count(F.lit(1)).alias("pairs"))
-
-
-def attach_first_word_count(pairs: DataFrame, period: str = "decade",
-                            hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Give each pair its first word's total ``c1``; hot first words are split over tasks."""
-    return join_group_totals(pairs, first_word_counts(pairs, period, with_rows=True),
-                             [period, "w1"], hot_rows=hot_rows)
-
-
-def attach_second_word_count(pairs: DataFrame, period: str = "decade",
-                             hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Give each pair its second word's total ``c2``; hot second words are split over tasks."""
-    return join_group_totals(pairs, second_word_counts(pairs, period, with_rows=True),
-                             [period, "w2"], hot_rows=hot_rows)
-
-
-def attach_decade_total(stats: DataFrame, totals: DataFrame, period: str = "decade") -> DataFrame:
-    """Give each pair its period's total ``n``. ``totals`` should come from ``checked_broadcast``."""
-    return stats.join(totals.select(period, "n"), period)

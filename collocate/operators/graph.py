@@ -1,26 +1,29 @@
 """Graph views of a decade's collocations: connected word clusters and PageRank.
 
-Components are an iterative DataFrame algorithm keyed on ``(decade, word)``: every decade's
-graph is processed by all tasks at once and no decade or word has to fit in one task. Each round
-joins the edge table with the current labels and takes a minimum per word; the label table is
-checkpointed every round, which cuts the lineage and bounds what a lost executor recomputes.
-
-PageRank needs many rounds, so a decade whose edge count is within a checked bound is ranked in
-one task by vectorized power iteration, and only larger decades use the distributed iteration.
+Both are iterative DataFrame algorithms keyed on ``(decade, word)``: every decade's graph is
+processed by all tasks at once, and no decade has to fit in one task. The edges are checkpointed
+once, then kept in memory partitioned by their source word, so each round shuffles only what the
+words pass on. A word has at most as many edges as its decade has words, which bounds the rows of
+one key. Per-word results are checkpointed, which cuts the lineage and bounds what a lost
+executor recomputes.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from collocate.operators.joins import checked_broadcast
-
 MAX_ROUNDS = 200
 DAMPING = 0.85
-RANK_TOLERANCE = 1e-14
+RANK_TOLERANCE = 1e-10
+# PageRank rounds planned as one job; the ranks are checkpointed after each such job.
+ROUNDS_PER_JOB = 8
+
+
+def _kept_by_source(edges: DataFrame) -> DataFrame:
+    """Edges checkpointed, then cached in partitions by ``(decade, src)``."""
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.checkpoint().repartition(partitions, "decade", "src").persist()
 
 
 def _undirected(collocations: DataFrame) -> DataFrame:
@@ -42,10 +45,9 @@ def connected_components(collocations: DataFrame, max_rounds: int = MAX_ROUNDS)
     Minimum-label propagation with pointer jumping: each round a word takes the smallest label
     among itself and its neighbours, then the label of that label. Labels only decrease and stay
     inside the component, and the number of rounds grows with the logarithm of the cluster
-    diameter rather than the diameter itself. A word with very many edges makes one join key
-    large; adaptive execution splits such skewed partitions of the edge side.
+    diameter rather than the diameter itself.
     """
-    edges = _undirected(collocations).checkpoint()
+    edges = _kept_by_source(_undirected(collocations))
     labels = vertices(collocations).select("decade", "word", F.col("word").alias("label")).checkpoint()
     for _ in range(max_rounds):
         via_edges = edges.join(labels.select("decade", F.col("word").alias("src"), "label"), ["decade", "src"]) \
@@ -62,91 +64,52 @@ def connected_components(collocations: DataFrame, max_rounds: int = MAX_ROUNDS)
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    edges.unpersist()
     sizes = labels.groupBy("decade", "label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, ["decade", "label"]).select(
         "decade", "word", F.col("label").alias("component"), "size")
 
 
-# A decade whose graph has at most this many edges is ranked inside one task (vectorized power
-# iteration over arrays); larger decades use the distributed iteration.
-LOCAL_MAX_EDGES = 2_000_000
-
-
-def _rank_one_graph(pdf: pd.DataFrame, damping: float, tolerance: float, max_rounds: int) -> pd.DataFrame:
-    words, inverse = np.unique(np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()]),
-                               return_inverse=True)
-    src, dst = inverse[: len(pdf)], inverse[len(pdf):]
-    n = len(words)
-    out = np.bincount(src, minlength=n).astype(float)
-    weight = 1.0 / out[src]
-    no_out = out == 0
-    rank = np.full(n, 1.0 / n)
-    for _ in range(max_rounds):
-        contrib = np.bincount(dst, weights=rank[src] * weight, minlength=n)
-        new = (1 - damping) / n + damping * (contrib + rank[no_out].sum() / n)
-        moved = np.abs(new - rank).max()
-        rank = new
-        if moved <= tolerance:
-            break
-    return pd.DataFrame({"decade": pdf["decade"].iloc[0], "word": words, "rank": rank})
-
-
 def pagerank(collocations: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE,
-             max_rounds: int = 1000, local_max_edges: int = LOCAL_MAX_EDGES) -> DataFrame:
+             max_rounds: int = 1000, rounds_per_job: int = ROUNDS_PER_JOB) -> DataFrame:
     """``decade, word, rank``: PageRank of each decade's directed collocation graph.
 
     ``rank(v) = (1 - d) / V + d * (sum of rank(u) / outdegree(u) over edges u -> v
     + sum of rank(u) / V over words u without out-edges)``; ranks of a decade sum to 1.
 
-    Edges are counted per decade first. A decade with at most ``local_max_edges`` edges is
-    ranked in one task by vectorized power iteration; the others by the distributed iteration
-    (``distributed_pagerank``). Both iterate until no rank moves by more than ``tolerance``.
+    Words without out-edges give every word the same amount, so ranks are proportional to the
+    solution of ``x(v) = 1 + d * sum of x(u) / outdegree(u)``, which needs no sum over the decade
+    in each round. Every word starts with a gain of 1 and passes on only what it gained in the
+    round before. The gains of a decade shrink at least by ``d`` a round, so what is still to come
+    is at most ``gains * d / (1 - d)``; iteration ends when that is within ``tolerance`` in every
+    decade. As each ``x`` is at least 1, no rank is then off by more than that share of itself
+    and of the decade's mean rank. Raises if that takes more than ``max_rounds``.
     """
     edges = collocations.select("decade", F.col("w1").alias("src"), F.col("w2").alias("dst")).distinct()
-    sizes = edges.groupBy("decade").agg(F.count(F.lit(1)).alias("_edges"))
-    small = sizes.where(F.col("_edges") <= local_max_edges).select("decade")
-    large = sizes.where(F.col("_edges") > local_max_edges).select("decade")
-    local = edges.join(small, "decade", "left_semi").groupBy("decade").applyInPandas(
-        lambda pdf: _rank_one_graph(pdf, damping, tolerance, max_rounds),
-        "decade INT, word STRING, rank DOUBLE")
-    if large.limit(1).count() == 0:
-        return local
-    big = collocations.join(large, "decade", "left_semi")
-    return local.unionByName(distributed_pagerank(big, damping, tolerance, max_rounds))
-
-
-def distributed_pagerank(collocations: DataFrame, damping: float = DAMPING,
-                         tolerance: float = RANK_TOLERANCE, max_rounds: int = 1000) -> DataFrame:
-    """PageRank by power iteration over DataFrames; every decade and word spread over all tasks.
-
-    The rank table is referenced several times per round, so it is checkpointed every round
-    (which also bounds what a lost executor recomputes) and convergence is checked on it.
-    """
-    edges = collocations.select("decade", F.col("w1").alias("src"), F.col("w2").alias("dst")).distinct()
-    outdeg = edges.groupBy("decade", "src").agg(F.count(F.lit(1)).alias("outdeg"))
-    weighted = edges.join(outdeg, ["decade", "src"]) \
-        .select("decade", "src", "dst", (1.0 / F.col("outdeg")).alias("w")).checkpoint()
-    verts = vertices(collocations).join(
-        outdeg.select("decade", F.col("src").alias("word"), F.lit(True).alias("has_out")),
-        ["decade", "word"], "left").fillna(False, ["has_out"]).checkpoint()
-    sizes, few_decades = checked_broadcast(
-        verts.groupBy("decade").agg(F.count(F.lit(1)).cast("double").alias("v")).checkpoint())
-    ranks = verts.join(sizes, "decade").select(
-        "decade", "word", "has_out", (1.0 / F.col("v")).alias("rank")).checkpoint()
-    for _ in range(max_rounds):
-        contrib = weighted.join(ranks.select("decade", F.col("word").alias("src"), "rank"), ["decade", "src"]) \
-            .groupBy("decade", F.col("dst").alias("word")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
-        dangling = ranks.where(~F.col("has_out")).groupBy("decade").agg(F.sum("rank").alias("dangling"))
-        per_decade = sizes.join(dangling, "decade", "left").fillna(0.0, ["dangling"])
-        per_decade = F.broadcast(per_decade) if few_decades else per_decade
-        new = (ranks.select("decade", "word", "has_out", F.col("rank").alias("old"))
-               .join(contrib, ["decade", "word"], "left").join(per_decade, "decade")
-               .select("decade", "word", "has_out", "old",
-                       ((1 - damping) / F.col("v")
-                        + damping * (F.coalesce("c", F.lit(0.0)) + F.col("dangling") / F.col("v"))).alias("rank")))
-        new = new.checkpoint()
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).collect()[0][0]
-        ranks = new.drop("old")
-        if delta is None or delta <= tolerance:
+    outdegree = edges.groupBy("decade", "src").agg(F.count(F.lit(1)).alias("outdegree"))
+    links = edges.join(outdegree, ["decade", "src"]) \
+        .select("decade", "src", "dst", (damping / F.col("outdegree")).alias("share"))
+    words = vertices(collocations).checkpoint()
+    # A row without a share carries a word's own sum to the next round.
+    own = words.select("decade", F.col("word").alias("src"), F.col("word").alias("dst"),
+                       F.lit(None).cast("double").alias("share"))
+    links = _kept_by_source(links.unionByName(own))
+    state = words.select("decade", "word", F.lit(1.0).alias("gain"), F.lit(0.0).alias("x"))
+    is_own = F.col("share").isNull()
+    for done in range(0, max_rounds, rounds_per_job):
+        for _ in range(min(rounds_per_job, max_rounds - done)):
+            passed = links.join(state.withColumnRenamed("word", "src"), ["decade", "src"]) \
+                .where(is_own | (F.col("gain") > 0))
+            state = passed.select("decade", F.col("dst").alias("word"),
+                                  F.when(is_own, 0.0).otherwise(F.col("share") * F.col("gain")).alias("gain"),
+                                  F.when(is_own, F.col("x") + F.col("gain")).otherwise(0.0).alias("x")) \
+                .groupBy("decade", "word").agg(F.sum("gain").alias("gain"), F.sum("x").alias("x"))
+        state = state.checkpoint()
+        to_come = state.groupBy("decade").agg((F.sum("gain") / (1 - damping)).alias("rest"))
+        if to_come.where(F.col("rest") > tolerance).isEmpty():
             break
-    return ranks.select("decade", "word", "rank")
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
+    links.unpersist()
+    totals = state.groupBy("decade").agg(F.sum("x").alias("total"))
+    return state.join(totals, "decade").select("decade", "word", (F.col("x") / F.col("total")).alias("rank"))

@@ -45,6 +45,8 @@ def convert_corpus(lines: DataFrame, out_dir: str) -> tuple[str, str]:
         F.when(~typed, F.col("line")).alias("line"), "reason",
         F.when(typed, F.lit("typed")).otherwise(F.lit("quarantine")).alias("status"),
         F.when(typed, R.decade_of("year")).alias("decade"))
+    # Rows of a decade come together before the write; large decades are split, small ones share no file.
+    out = out.hint("rebalance", "status", "decade")
     out.write.mode("errorifexists").partitionBy("status", "decade").parquet(out_dir)
     return f"{out_dir}/status=typed", f"{out_dir}/status=quarantine"
 

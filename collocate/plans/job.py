@@ -3,7 +3,7 @@
 Four steps, each ending with a written table under the job's output folder:
 
 1. ``counts`` -- ``c12`` per ordered pair and decade (the only pass over the input);
-   ``first_words`` -- each first word's total ``c1`` and number of pairs;
+   ``first_words``, ``second_words`` -- each word's total in that position and its number of pairs;
    ``totals`` -- ``n`` (and the number of pairs) per decade, from the first-word totals;
 2. ``stats``  -- ``c1``, the second word's total ``c2`` and the decade total ``n`` attached;
 3. ``scores`` -- PMI, NPMI, the decade NPMI sum and the relative NPMI;
@@ -101,6 +101,11 @@ class CollocationJob:
         return self._stage("first_words",
                            lambda: counts.first_word_counts(self.counts(), self.period, with_rows=True))
 
+    def second_word_totals(self) -> DataFrame:
+        """``period, w2, c2, rows``: second-word totals and how many pairs each word ends."""
+        return self._stage("second_words",
+                           lambda: counts.second_word_counts(self.counts(), self.period, with_rows=True))
+
     def totals(self) -> DataFrame:
         """``period, n, pairs``: kept bigram occurrences and distinct pairs per period."""
         def build():
@@ -117,8 +122,8 @@ class CollocationJob:
     def stats(self) -> DataFrame:
         """``period, w1, w2, c12, c1, c2, n``."""
         def build():
-            c2 = counts.second_word_counts(self.counts(), self.period, with_rows=True)
-            with_c2 = join_group_totals(self.pairs(), c2, [self.period, "w2"], hot_rows=self.hot_rows)
+            with_c2 = join_group_totals(self.pairs(), self.second_word_totals(), [self.period, "w2"],
+                                        hot_rows=self.hot_rows)
             n = self.per_period(self.totals().select(self.period, "n"))
             return with_c2.join(n, self.period) \
                 .select(self.period, "w1", "w2", "c12", "c1", "c2", "n")

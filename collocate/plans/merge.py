@@ -29,15 +29,16 @@ IDS_SCHEMA = T.StructType([T.StructField("rec_id", T.LongType())])
 def kept_load_records(loads: DataFrame, corpus: str = "eng-all", stop_list: str = "eng") -> DataFrame:
     """``rec_id, day, decade, w1, w2, match_count`` of kept load records, one row per record.
 
-    ``day`` is the UTC day of loading, counted from 1970-01-01.
+    ``day`` is the UTC day of a record's first delivery, counted from 1970-01-01.
     """
     typed = loads.where((F.col("corpus") == corpus) & F.col("year").isNotNull()
                         & F.col("match_count").isNotNull() & (F.col("match_count") > 0)
                         & F.col("ngram").isNotNull())
     day = F.floor(F.unix_seconds("loaded_at") / SECONDS_PER_DAY)
     typed = typed.select("rec_id", day.alias("day"), "ngram", "year", "match_count")
-    kept = cleaning.word_rules(typed, stop_list).dropDuplicates(["rec_id"])
-    return cleaning.decade_bucket(kept).select("rec_id", "day", "decade", "w1", "w2", "match_count")
+    kept = cleaning.decade_bucket(cleaning.word_rules(typed, stop_list))
+    first = F.min(F.struct("day", "decade", "w1", "w2", "match_count")).alias("first")
+    return kept.groupBy("rec_id").agg(first).select("rec_id", "first.*")
 
 
 class PairCountStore:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collocate.operators import approx, graph, trends, vocabulary
-from collocate.operators.cleaning import kept_bigrams
+from collocate.operators import approx, graph, profiles, timeline, trends, vocabulary
+from collocate.operators.cleaning import kept_bigrams, kept_records
+from collocate.plans.job import CollocationJob
 from collocate.queries.common import corpus_job, corpus_lines
+from collocate.queries.records import KEPT_ENG_SQL
 from collocate.queries.scores import ENG
+from collocate.sources import paths
 
 
 def _eng_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +46,27 @@ SELECT cur.decade, coalesce(sh.s, 0) AS shared, prev.k - coalesce(sh.s, 0) AS on
 FROM per cur JOIN per prev ON prev.decade = cur.decade - 10
 LEFT JOIN sh ON sh.decade = cur.decade"""
 
+WORD_COLLOCATE_SHIFT_SQL = f"""WITH {ENG},
+e AS (SELECT decade, w1 AS word, 'after' AS side, w2 AS other, npmi AS v FROM colls WHERE npmi > 1e-9
+      UNION ALL SELECT decade, w2, 'before', w1, npmi FROM colls WHERE npmi > 1e-9),
+norms AS (SELECT decade, word, sqrt(sum(v * v)) AS norm FROM e GROUP BY decade, word),
+dots AS (SELECT a.decade, a.word, sum(a.v * b.v) AS dot FROM e a JOIN e b
+         ON b.decade = a.decade - 10 AND b.word = a.word AND b.side = a.side AND b.other = a.other
+         GROUP BY a.decade, a.word)
+SELECT c.decade, c.word, coalesce(d.dot, 0) / (c.norm * p.norm) AS similarity
+FROM norms c JOIN norms p ON p.decade = c.decade - 10 AND p.word = c.word
+LEFT JOIN dots d ON d.decade = c.decade AND d.word = c.word"""
+
+PAIR_FREQUENCY_TIMELINE_SQL = f"""
+WITH k AS ({KEPT_ENG_SQL}),
+years AS (SELECT year, sum(match_count) AS n FROM k GROUP BY year),
+c AS (SELECT w1, w2, year, sum(match_count) AS occurrences FROM k GROUP BY w1, w2, year),
+s AS (SELECT c.*, occurrences / n AS share FROM c JOIN years USING (year))
+SELECT s.w1, s.w2, s.year, s.occurrences::BIGINT AS occurrences, s.share,
+       (SELECT sum(o.share) FROM s o WHERE o.w1 = s.w1 AND o.w2 = s.w2 AND o.year BETWEEN s.year - 3 AND s.year + 3)
+       / (SELECT count(*) FROM years y WHERE y.year BETWEEN s.year - 3 AND s.year + 3) AS smoothed
+FROM s"""
+
 REVERSED_PAIR_SCORES_SQL = f"""WITH {ENG}
 SELECT a.decade, a.w1 AS word_a, a.w2 AS word_b, a.npmi AS npmi_ab, b.npmi AS npmi_ba
 FROM scores a JOIN scores b ON a.decade = b.decade AND a.w1 = b.w2 AND a.w2 = b.w1
@@ -176,6 +200,18 @@ def collocation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.connected_components(corpus_job(spark, data_dir, "eng").collocation_set())
 
 
+def word_collocate_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike each English word's collocates are to those it had a decade before (cosine)."""
+    return profiles.profile_similarity_to_previous_decade(corpus_job(spark, data_dir, "eng").collocation_set())
+
+
+def pair_frequency_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each English pair's yearly share of all occurrences, raw and smoothed over seven years."""
+    kept = kept_records(corpus_lines(spark, data_dir, "eng"), "eng").select("year", "w1", "w2", "match_count")
+    job = CollocationJob(kept, paths.new_run_folder(spark, "eng-timeline"), period="year")
+    return timeline.pair_timeline(job.counts(), job.totals())
+
+
 def collocation_word_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of English words per decade over the directed collocation graph."""
     return graph.pagerank(corpus_job(spark, data_dir, "eng").collocation_set())

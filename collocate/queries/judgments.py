@@ -110,8 +110,7 @@ def tune_threshold_against_judgments(spark: SparkSession, data_dir: str) -> Data
 def collocation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A probability of being a collocation for every scored English pair, learned from judgments."""
     judged = J.judged_pairs(judgments(spark, data_dir)).where(F.col("lang") == "eng").select("w1", "w2", "label")
-    features = classifier.pair_features(corpus_job(spark, data_dir, "eng").scores())
-    return classifier.collocation_probabilities(features, judged)
+    return classifier.collocation_probabilities(corpus_job(spark, data_dir, "eng").scores(), judged)
 
 
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from collocate.operators import loads as L
+from collocate.plans.changes import report_changes
 from collocate.plans.job import CollocationJob
-from collocate.plans.merge import merge_daily
+from collocate.plans.merge import kept_load_records, merge_daily
 from collocate.queries.common import loads as read_loads
 from collocate.queries.records import SYMBOL_CLASS_SQL, _sql_list
 from collocate.queries.scores import scores_cte
@@ -91,6 +92,11 @@ def heb_collocations_from_loads(spark: SparkSession, data_dir: str) -> DataFrame
     return CollocationJob(bigrams, paths.new_run_folder(spark, "heb-loads-collocations")).run()
 
 
+def daily_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The English pairs that become or stop being collocations with each day's loads."""
+    return report_changes(kept_load_records(read_loads(spark, data_dir)), paths.new_run_folder(spark, "report-changes"))
+
+
 def incremental_pair_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """English pair counts built by merging the load log one UTC day at a time."""
     return merge_daily(spark, read_loads(spark, data_dir), paths.new_run_folder(spark, "pair-count-store"))

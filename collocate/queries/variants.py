@@ -62,6 +62,11 @@ def collocation_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.report_lines(job.collocations())
 
 
+def collocation_report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The English report written as text, then read back from its files as typed rows."""
+    return report.read_report(spark, corpus_job(spark, data_dir, "eng").write_report())
+
+
 def convert_corpus_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English line corpus converted to a typed table by decade; unparsable lines quarantined."""
     typed, _ = convert_corpus(corpus_lines(spark, data_dir, "eng"), paths.new_run_folder(spark, "eng-typed"))

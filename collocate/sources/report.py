@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from collocate.operators.ordering import number_rows
+
 
 def report_lines(collocations: DataFrame, period: str = "decade") -> DataFrame:
     """``(decade, pos, line)`` for ranked collocations ``(decade, w1, w2, npmi, pos)``."""
@@ -35,8 +37,23 @@ def write_report(collocations: DataFrame, path: str, period: str = "decade",
     ordered.write.mode("errorifexists").partitionBy(period).text(path)
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Report lines with their decade folder and file name, as ``(decade, file, line)``."""
-    text = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(path)
-    return text.select(F.regexp_extract(F.input_file_name(), r"decade=(-?[0-9]+)", 1).cast("int").alias("decade"),
-                       F.input_file_name().alias("file"), F.col("value").alias("line"))
+def read_report(spark: SparkSession, path: str, period: str = "decade") -> DataFrame:
+    """A written report as typed rows ``(decade, w1, w2, npmi, pos)``.
+
+    ``pos`` is the record's place in its decade folder, from 1, files taken in name order. Lines end
+    in a line feed only, so words keep every other character; a tab at the end of a line is dropped.
+    A word with a line feed breaks its line in two. Such a record gives no row but keeps its place:
+    only lines that begin with the folder's decade are counted.
+    """
+    fields = T.StructType([T.StructField("value", T.StringType()), T.StructField(period, T.IntegerType())])
+    text = spark.read.schema(fields).option("lineSep", "\n").text(path)
+    parts = F.split(F.regexp_replace("value", r"\t$", ""), " ")
+    # A task reads the lines of one block in order, so the row id orders lines within a block.
+    records = text.where(F.col("value").startswith(F.concat(F.col(period).cast("string"), F.lit(" ")))) \
+        .select(period, parts.alias("parts"), F.col("_metadata.file_name").alias("file"),
+                F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    placed = number_rows(records, period, [F.col("file").asc(), F.col("block").asc(), F.col("line").asc()])
+    return placed.select(period, F.get("parts", F.lit(1)).alias("w1"), F.get("parts", F.lit(2)).alias("w2"),
+                         F.get("parts", F.lit(3)).try_cast("double").alias("npmi"),
+                         F.col("pos").cast("bigint").alias("pos"), F.size("parts").alias("_fields")) \
+        .where((F.col("_fields") == 4) & F.col("npmi").isNotNull()).drop("_fields")

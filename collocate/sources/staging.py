@@ -48,7 +48,13 @@ def free_attempt(spark: SparkSession, base: str) -> str:
 
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet; refuses an existing path (Spark's ``errorifexists`` mode)."""
+    """Write Parquet; refuses an existing path (Spark's ``errorifexists`` mode).
+
+    With ``partition_by``, rows of a folder are brought together first (in pieces where it is
+    large), so the number of files follows the data and not tasks times folders.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

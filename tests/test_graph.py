@@ -1,7 +1,9 @@
-"""Word clusters and PageRank on small made-up graphs, with hot words split or not."""
+"""Word clusters and PageRank on small made-up graphs."""
 
 from __future__ import annotations
 
+import pytest
+
 from collocate.operators import graph
 
 
@@ -21,13 +23,34 @@ def test_components(spark):
     assert got[(1970, "r")] == ("q", 2) and len(got) == 14
 
 
-def test_pagerank_paths_agree(spark):
-    colls = _colls(spark, EDGES)
-    # Eight rounds on both paths: the same iterates, so the same ranks up to rounding.
-    local = {(r.decade, r.word): r.rank for r in graph.pagerank(colls, tolerance=0.0, max_rounds=8).collect()}
-    spread = {(r.decade, r.word): r.rank
-              for r in graph.pagerank(colls, tolerance=0.0, max_rounds=8, local_max_edges=0).collect()}
-    assert local.keys() == spread.keys()
-    assert max(abs(local[k] - spread[k]) for k in local) < 1e-12
-    for d in (1960, 1970):
-        assert abs(sum(v for (dd, _), v in local.items() if dd == d) - 1.0) < 1e-9
+def _power_iteration(edges):
+    words = {w for e in edges for w in e}
+    out = {w: [b for a, b in edges if a == w] for w in words}
+    rank = dict.fromkeys(words, 1 / len(words))
+    for _ in range(400):
+        lost = sum(rank[w] for w in words if not out[w])
+        new = dict.fromkeys(words, (0.15 + 0.85 * lost) / len(words))
+        for a in words:
+            for b in out[a]:
+                new[b] += 0.85 * rank[a] / len(out[a])
+        rank = new
+    return rank
+
+
+def test_pagerank_equals_power_iteration(spark):
+    # With a cycle, a self-loop, words without out-edges, and a decade where nothing is lost.
+    edges = EDGES + [(1960, "a", "c"), (1980, "m", "n"), (1980, "n", "m"), (1980, "n", "n")]
+    got = {(r.decade, r.word): r.rank for r in graph.pagerank(_colls(spark, edges)).collect()}
+    expected = {(d, w): r for d in (1960, 1970, 1980)
+                for w, r in _power_iteration([(a, b) for dd, a, b in edges if dd == d]).items()}
+    assert got.keys() == expected.keys()
+    assert max(abs(got[k] - expected[k]) for k in got) < 1e-11
+
+
+def test_pagerank_refuses_unsettled_ranks(spark):
+    with pytest.raises(RuntimeError, match="settle"):
+        graph.pagerank(_colls(spark, [(1980, "m", "n"), (1980, "n", "m")]), max_rounds=5)
+
+
+def test_pagerank_of_no_collocations(spark):
+    assert graph.pagerank(_colls(spark, EDGES).limit(0)).collect() == []

@@ -67,6 +67,9 @@ CASES = [
     (variants.convert_corpus_to_parquet, variants.CONVERT_CORPUS_TO_PARQUET_SQL),
     (variants.stage_tables_roundtrip, scores.RELATIVE_NPMI_SCORES_SQL),
     (variants.extract_collocations_from_typed, variants.EXTRACT_COLLOCATIONS_FROM_TYPED_SQL),
+    (variants.collocation_report_roundtrip, scores.EXTRACT_COLLOCATIONS_ENG_SQL),
+    (analysis.word_collocate_shift, analysis.WORD_COLLOCATE_SHIFT_SQL),
+    (analysis.pair_frequency_timeline, analysis.PAIR_FREQUENCY_TIMELINE_SQL),
     (streams.streaming_pair_counts, streams.STREAMING_PAIR_COUNTS_SQL),
     (streams.streaming_decade_totals, streams.STREAMING_DECADE_TOTALS_SQL),
     (streams.streaming_load_volume_hourly, streams.STREAMING_LOAD_VOLUME_HOURLY_SQL),
