@@ -44,17 +44,6 @@ def int_field(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(INT_TEXT), text.try_cast(type_name))
 
 
-def parsed_line(line: Column | str) -> dict[str, Column]:
-    """Field count, ngram, year and match_count of a line; year and count are NULL when invalid."""
-    parts = line_fields(line)
-    return {
-        "n_fields": F.size(parts),
-        "ngram": F.get(parts, 0),
-        "year": int_field(F.get(parts, 1), "int"),
-        "match_count": int_field(F.get(parts, 2), "bigint"),
-    }
-
-
 def is_well_formed(n_fields: Column, year: Column, match_count: Column) -> Column:
     """Three or more fields, a valid year and a valid positive count."""
     return (n_fields >= 3) & year.isNotNull() & match_count.isNotNull() & (match_count > 0)

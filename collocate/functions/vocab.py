@@ -32,13 +32,3 @@ def stop_words(stop_list: str) -> tuple[str, ...]:
         raise ValueError(f"unknown stop list {stop_list!r}; expected one of {LANGUAGES}")
     text = resources.files(__package__).joinpath("stopwords", f"{stop_list}.txt").read_text("utf-8")
     return tuple(w for w in text.split("\n") if w and not w.startswith("# "))
-
-
-def resolve_stop_list(lang: str | None) -> str | None:
-    """Which stop list a run uses: Hebrew when ``lang`` is 'heb' in any letter case, else English.
-
-    No trimming is done, so ' heb' resolves to English. ``None`` stays ``None``.
-    """
-    if lang is None:
-        return None
-    return "heb" if lang.lower() == "heb" else "eng"

@@ -46,9 +46,6 @@ RUN_REQUESTS_SCHEMA = T.StructType([
     T.StructField("submitted_at", T.TimestampType()),
 ])
 
-# Corpus names of the load log and the stop list each one uses.
-CORPUS_LANG = {"eng-all": "eng", "heb-all": "heb"}
-
 
 def read_lines(spark: SparkSession, path: str, min_splits: int | None = None) -> DataFrame:
     """A line corpus stored as Parquet (``rec_key``, ``line``).

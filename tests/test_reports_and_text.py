@@ -10,6 +10,7 @@ from collocate.operators import cleaning, profiles, running_text
 from collocate.plans.changes import report_changes
 from collocate.plans.job import CollocationJob
 from collocate.sources import report, staging
+from collocate.sources.tables import read_text_lines
 from tests.conftest import lines_df, ngram_lines
 
 
@@ -70,3 +71,8 @@ def test_files_follow_the_data_not_tasks_times_decades(spark, out_dir):
     staging.save_table(cleaning.kept_bigrams(lines, "eng"), out_dir, ["decade"])
     files = [f for _, _, names in os.walk(out_dir) for f in names if f.endswith(".parquet")]
     assert len(files) < 20
+
+
+def test_job_input_from_text_files(spark, out_dir):
+    spark.createDataFrame([("aa bb\t1994\t3",), ("no fields",)], "value STRING").write.text(out_dir)
+    assert [tuple(r) for r in cleaning.kept_bigrams(read_text_lines(spark, out_dir), "eng").collect()] == [(1990, "aa", "bb", 3)]
