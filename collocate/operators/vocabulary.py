@@ -30,8 +30,8 @@ def word_frequency(bigrams: DataFrame) -> DataFrame:
 def vocabulary_sizes(bigrams: DataFrame) -> DataFrame:
     """Distinct first words, second words, words and pairs per decade.
 
-    One distinct step over ``(decade, kind, value)`` rows and one small count; no per-decade
-    task holds a whole decade's vocabulary.
+    Records are reduced to distinct pairs before these are spread into ``(decade, kind, value)``
+    rows; no per-decade task holds a whole decade's vocabulary.
     """
     kinds = F.explode(F.array(
         F.struct(F.lit("first_words").alias("kind"), F.col("w1").alias("value")),
@@ -39,7 +39,8 @@ def vocabulary_sizes(bigrams: DataFrame) -> DataFrame:
         F.struct(F.lit("words").alias("kind"), F.col("w1").alias("value")),
         F.struct(F.lit("words").alias("kind"), F.col("w2").alias("value")),
         F.struct(F.lit("pairs").alias("kind"), F.concat_ws("\t", "w1", "w2").alias("value"))))
-    distinct = bigrams.select("decade", kinds.alias("k")).select("decade", "k.kind", "k.value").distinct()
+    pairs = bigrams.select("decade", "w1", "w2").distinct()
+    distinct = pairs.select("decade", kinds.alias("k")).select("decade", "k.kind", "k.value").distinct()
     counted = distinct.groupBy("decade").pivot("kind", ["first_words", "second_words", "words", "pairs"]) \
         .agg(F.count(F.lit(1)))
     return counted.select("decade", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
@@ -63,9 +64,10 @@ def nfc(words: pd.Series) -> pd.Series:
 def unicode_variants(bigrams: DataFrame) -> DataFrame:
     """NFC forms shared by two or more distinct words, across all decades; case is kept.
 
-    ASCII text is already in NFC, so only the distinct non-ASCII words go through Python.
+    ASCII text is already in NFC, so only the distinct non-ASCII words go through Python. The
+    distinct words are checkpointed, so the records are read once.
     """
-    words = word_positions(bigrams).select("word").distinct()
+    words = word_positions(bigrams).select("word").distinct().checkpoint()
     ascii_only = F.col("word").rlike(r"^[\x00-\x7F]*$")
     forms = words.where(ascii_only).select("word", F.col("word").alias("nfc")).unionByName(
         words.where(~ascii_only).select("word", nfc("word").alias("nfc")))

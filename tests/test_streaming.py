@@ -45,6 +45,18 @@ def test_restart_from_checkpoint_counts_each_record_once(spark, data_dir, out_di
     assert sorted(again.collect()) == sorted(expected.collect())
 
 
+def test_stream_stopped_halfway_goes_on_with_new_files(spark, data_dir, out_dir):
+    loads = read_loads(spark, os.path.join(data_dir, "sf0.001", "gram_loads.parquet"))
+    early = F.col("rec_id") % 2 == 0
+    loads.where(early).coalesce(1).write.parquet(f"{out_dir}/in")
+    S.stream_decade_totals(S.read_load_stream(spark, f"{out_dir}/in"), f"{out_dir}/job")
+    # The new files hold the other records and second copies of the early ones.
+    loads.coalesce(1).write.mode("append").parquet(f"{out_dir}/in")
+    result = S.stream_decade_totals(S.read_load_stream(spark, f"{out_dir}/in"), f"{out_dir}/job")
+    expected = load_bigrams(loads).groupBy("decade").agg(F.sum("match_count").alias("n"))
+    assert sorted(result.collect()) == sorted(expected.collect())
+
+
 def test_stream_of_a_folder_equals_that_of_one_file(spark, data_dir, out_dir):
     from collocate.queries.streams import streaming_decade_totals
 
