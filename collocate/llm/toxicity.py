@@ -21,13 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collocate.llm import logistic
-from collocate.llm.texts import WordMemo, map_texts, packed, words
+from collocate.llm.texts import WordMemo, map_texts, packed, row_slices, words
 
 # Documents, about, that the lexicon is drawn from (labelled ones) and the classifier fitted on.
 FIT_ROWS = 20_000
 LEXICON_SIZE = 400
 LEXICON_VOTERS = 12
 
+# Words and stems, about, whose counts a task holds before it passes them on.
+HELD_FORMS = 300_000
+
 # Common insults, beside which the lexicon is drawn from labelled texts.
 INSULTS = """
     bastard clown coward creep disgusting dumb filth fool garbage idiot imbecile jerk loser moron parasite pathetic
@@ -58,12 +61,20 @@ def draw_lexicon(texts: DataFrame, size: int = LEXICON_SIZE) -> list[bytes]:
     come first, whether or not a text has them.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = {0: Counter(), 1: Counter()}
+        forms_of = WordMemo(_forms, limit=2_000_000)
+        counts = {0: Counter(), 1: Counter()}
+
+        def summed() -> pa.RecordBatch:
+            forms = [*(counts[0].keys() | counts[1].keys())]
+            return pa.RecordBatch.from_arrays([pa.array(forms, pa.binary()), *(pa.array([counts[t][f] for f in forms], pa.int64()) for t in (1, 0))], names=["form", "toxic", "clean"])
+
+        for batch in row_slices(batches):
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts[toxic].update({f for w in set(words(text)) for f in _forms(w)})
-            forms = [*counts[1]]  # clean texts matter only for forms that toxic ones have
-            yield pa.RecordBatch.from_arrays([pa.array(forms, pa.binary()), *(pa.array([counts[t][f] for f in forms], pa.int64()) for t in (1, 0))], names=["form", "toxic", "clean"])
+                counts[toxic].update(set().union(*forms_of.of_all(set(words(text)))))
+            if len(counts[0]) + len(counts[1]) > HELD_FORMS:
+                yield summed()
+                counts = {0: Counter(), 1: Counter()}
+        yield summed()
 
     texts = texts.where("toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     toxic, clean = texts.agg(F.expr("count_if(toxic = 1)"), F.expr("count_if(toxic = 0)")).first()
@@ -74,7 +85,7 @@ def draw_lexicon(texts: DataFrame, size: int = LEXICON_SIZE) -> list[bytes]:
     gain = F.col("toxic") * F.log(F.col("toxic") / both / share) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / both / max(1 - share, 1e-9))).otherwise(0)
     best = (texts.mapInArrow(count, "form binary, toxic long, clean long").groupBy("form")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where((odds >= 10) & (gain >= 9)).orderBy(gain.desc(), "form").limit(size))
+            .where("toxic > 0").where((odds >= 10) & (gain >= 9)).orderBy(gain.desc(), "form").limit(size))
     return list(dict.fromkeys([*(w.encode() for w in INSULTS), *(bytes(r.form) for r in best.collect())]))
 
 
