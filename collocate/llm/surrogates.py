@@ -50,7 +50,6 @@ ENDINGS = {
 
 _NAME = r"[^\W\d_]+(?:['’-][^\W\d_]+)*"
 _TITLED = re.compile(rf"(?<!\w)({'|'.join(sorted(map(re.escape, _GENDER), key=len, reverse=True))})\.? ({_NAME})(?: ({_NAME}))?(?!\w)")
-_TITLE_WORDS = frozenset(w + dot for w in _GENDER for dot in ("", "."))
 
 BLANK = "\0"
 _DIGITS = re.compile(r"\d[\d ().-]{0,3}\d")
@@ -114,7 +113,7 @@ def find_personal(text: str | None) -> list[Span]:
         take(all_of("ssn", _SSN))
         take(all_of("card", _CARD))
         take(all_of("phone", _PHONE, _is_phone))
-    if not _TITLE_WORDS.isdisjoint(text.split()):
+    if any(title in text for title in _GENDER):
         take(_names(rest))
     return sorted(found)
 
