@@ -10,7 +10,6 @@ then learns these probabilities from the words themselves.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -23,9 +22,9 @@ from pyspark.sql import functions as F
 from collocate.llm import logistic
 from collocate.llm.texts import WordMemo, map_texts, packed, row_slices, words
 
-# Documents, about, that the lexicon is drawn from (labelled ones) and the classifier fitted on.
+# Documents, about, that the classifier is fitted on, and how many more for each rare form.
 FIT_ROWS = 20_000
-LEXICON_SIZE = 400
+FORM_ROWS = 20
 LEXICON_VOTERS = 12
 
 # Words and stems, about, whose counts a task holds before it passes them on.
@@ -53,12 +52,12 @@ def _forms(word: bytes) -> set[bytes]:
     return {word} | {word[:n] + b"*" for n in (4, 5, 6) if len(word) >= n}
 
 
-def draw_lexicon(texts: DataFrame, size: int = LEXICON_SIZE) -> list[bytes]:
-    """The words and stems that mark toxic texts best, from rows of ``text`` and ``toxic``.
+def draw_lexicon(texts: DataFrame) -> list[bytes]:
+    """All words and stems that mark toxic texts, from rows of ``text`` and ``toxic``.
 
     A form must be ten times as frequent in toxic texts as in others, and so by more than chance:
-    its log-likelihood gain over the share of toxic texts must be 9 or more. Common insults
-    come first, whether or not a text has them.
+    its log-likelihood gain over the share of toxic texts must be 9 or more. The best
+    come first, and common insults last if no text shows them to be better.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forms_of = WordMemo(_forms, limit=2_000_000)
@@ -85,14 +84,17 @@ def draw_lexicon(texts: DataFrame, size: int = LEXICON_SIZE) -> list[bytes]:
     gain = F.col("toxic") * F.log(F.col("toxic") / both / share) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / both / max(1 - share, 1e-9))).otherwise(0)
     best = (texts.mapInArrow(count, "form binary, toxic long, clean long").groupBy("form")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where("toxic > 0").where((odds >= 10) & (gain >= 9)).orderBy(gain.desc(), "form").limit(size))
-    return list(dict.fromkeys([*(w.encode() for w in INSULTS), *(bytes(r.form) for r in best.collect())]))
+            .where("toxic > 0").where((odds >= 10) & (gain >= 9)).orderBy(gain.desc(), "form"))
+    return list(dict.fromkeys([*(bytes(r.form) for r in best.collect()), *(w.encode() for w in INSULTS)]))
 
 
 def _reader(lexicon: list[bytes]):
     """For a text: the positions of lexicon forms in it, and the votes as bits."""
     position = {form: i for i, form in enumerate(lexicon)}
-    voter = [zlib.crc32(form[:4]) % LEXICON_VOTERS for form in lexicon]  # a word votes with its stems
+    # A word votes with its stems: insults as one voter, the others with those that mark toxic texts about as well.
+    ranks = {start: rank for rank, start in enumerate(dict.fromkeys(form[:4] for form in lexicon), 1)}
+    ranks |= {word.encode()[:4]: 0 for word in INSULTS}
+    voter = [min(ranks[form[:4]].bit_length(), LEXICON_VOTERS - 1) for form in lexicon]
     memo = WordMemo(lambda word: [position[f] for f in _forms(word) if f in position], limit=8_000_000)
 
     def read(text: str | None) -> tuple[list[int], int]:
@@ -170,18 +172,15 @@ def is_held_out(doc_id: Column) -> Column:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel:
     """A model from all documents, and from the labels of those that are not held out.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; other values are ignored). The lexicon and
-    the classifier are drawn from about ``fit_rows`` documents each; the votes are counted over
-    all. Without toxic examples, the model knows no words and finds nothing toxic.
+    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; other values are ignored). The lexicon
+    is drawn from all labelled documents, and the votes are counted over all. The classifier is
+    fitted on about ``fit_rows`` documents and more with rare forms, each weighted by how many it
+    stands for. Without toxic examples, the model knows no words and finds nothing toxic.
     """
     docs = docs.select("doc_id", "text")
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
 
-    def about(rows: DataFrame, count: int) -> DataFrame:
-        return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * fit_rows / max(count, fit_rows))
-
-    sample = docs.join(about(labels, labels.count()), "doc_id")
-    lexicon = draw_lexicon(sample)
+    lexicon = draw_lexicon(docs.join(labels, "doc_id"))
     if not lexicon:
         return ToxicityModel([], [], -10.0)
     read = map_texts(docs, lambda: _reader(lexicon), "forms array<int>, votes long").join(labels, "doc_id", "left").checkpoint()
@@ -190,11 +189,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     combinations = np.array([r.votes for r in counted])
     votes = (combinations[:, None] >> np.arange(LEXICON_VOTERS + len(PATTERNS)) & 1).astype(float)
     chance = dict(zip(combinations.tolist(), label_model(votes, *(np.array([r[c] for r in counted], dtype=float) for c in ("rows", "toxic", "clean")))))
-    rows = about(read, sum(r.rows for r in counted)).select("forms", "votes").collect()
-    x = np.zeros((len(rows), len(lexicon)), dtype=np.float32)
-    for i, r in enumerate(rows):
-        x[i, r.forms] = 1
-    weights = logistic.fit(x, np.array([chance[r.votes] for r in rows]), penalty=0.05)
+    # Every form is in FORM_ROWS sampled documents or more, if as many have it.
+    having = {r.form: r["count"] for r in read.select(F.explode("forms").alias("form")).groupBy("form").count().collect()}
+    shares = F.lit(np.array([min(1.0, FORM_ROWS / having.get(i, 1)) for i in range(len(lexicon))]))
+    share = F.greatest(F.lit(min(1.0, fit_rows / max(sum(r.rows for r in counted), 1))), F.array_max(F.transform("forms", lambda i: F.get(shares, i))))
+    rows = (read.withColumn("share", share).where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * F.col("share"))
+            .groupBy("forms", "votes").agg(F.sum(1 / F.col("share")).alias("documents")).collect())
+    weights = logistic.fit_sets([r.forms for r in rows], len(lexicon), np.array([chance[r.votes] for r in rows]), 0.05, np.array([r.documents for r in rows]))
     return ToxicityModel(lexicon, weights[:-1].tolist(), float(weights[-1]))
 
 
