@@ -11,6 +11,25 @@ PHRASES = {
     "gpl": "general public license",
 }
 
+# Parts of the BSD licences, which differ in their number of conditions.
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met: <<any 1>> Redistributions of source code
+    must retain the above copyright notice, this list of conditions and the following disclaimer.
+    <<any 1>> Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided with
+    the distribution. """
+_BSD_ADVERTISING = """<<any 1>> All advertising materials mentioning features or use of this software must
+    display the following acknowledgement: This product includes software developed by <<any 20>> """
+_BSD_NAMES = """<<any 1>> Neither the name of <<any 20>> nor the names of <<any 2>> contributors may be used
+    to endorse or promote products derived from this software without specific prior written permission. """
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY <<any 20>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+    PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<any 20>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+    SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+    THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+    ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE"""
+
 # Notices and whole licence texts.
 TEMPLATES = {
     "mit-notice": "released under the MIT License",
@@ -30,18 +49,26 @@ TEMPLATES = {
         Software is furnished to do so, subject to the following conditions: The above copyright notice
         and this permission notice <<optional>>(including the next paragraph)<<end>> shall be included in
         all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
-        WARRANTY OF ANY KIND, EXPRESS OR IMPLIED""",
+        WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+        <<any 20>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
+        TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+        DEALINGS IN THE SOFTWARE""",
     "isc-text": """Permission to use, copy, modify, and<<optional>>/or<<end>> distribute this software for any
         purpose with or without fee is hereby granted, provided that the above copyright notice and this
-        permission notice appear in all copies""",
-    "bsd-text": """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met: <<any 1>> Redistributions of source code
-        must retain the above copyright notice, this list of conditions and the following disclaimer.
-        <<any 1>> Redistributions in binary form must reproduce the above copyright notice, this list of
-        conditions and the following disclaimer in the documentation and/or other materials provided with
-        the distribution""",
+        permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<any 20>> DISCLAIMS
+        ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+        AND FITNESS. IN NO EVENT SHALL <<any 20>> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+        CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+        WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+        CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE""",
+    "bsd-2-clause-text": _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    "bsd-3-clause-text": _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
+    "bsd-4-clause-text": _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_NAMES + _BSD_DISCLAIMER,
     "apache-2.0-header": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
         this <<any 3>> except in compliance with the License. You may obtain a copy of the License at
         <<any 8>> Unless required by applicable law or agreed to in writing, software distributed under
-        the License is distributed on an "AS IS" BASIS""",
+        the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
+        either express or implied. See the License for the specific language governing permissions and
+        limitations under the License""",
 }

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from collocate.llm import components, decontamination, exact_topk, license_scan, simhash
+from collocate.llm import components, decontamination, exact_topk, license_scan, license_templates, simhash
 from collocate.llm.texts import words
 from tests.llm.rows import TEXTS, documents, odd_documents
 
@@ -127,6 +127,21 @@ def test_template_regions(spark):
         license_scan.TokenAutomaton("<<any 3>> license")
 
 
+def test_licence_texts_count_to_their_end():
+    """Every whole text fits its own template only, and none once its ending or its conditions change."""
+    scan = license_scan.LicenseScanner(license_templates.TEMPLATES)
+    endings = {"mit-text": "dealings in the software", "isc-text": "performance of this software", "apache-2.0-header": "limitations under the license",
+               **{f"bsd-{n}-clause-text": "possibility of such damage" for n in (2, 3, 4)}}
+    for label, ending in endings.items():
+        text = re.sub("<<any.*?>>", "someone", re.sub("<<(optional|end)>>", "", license_templates.TEMPLATES[label]))
+        found = words(text)
+        assert b" ".join(found).decode().endswith(ending)
+        whole = {m[0] for m in scan.find(found) if m[1:] == (0, len(found))}
+        assert whole == {label}
+        for changed in (found[:-1] + [b"changed"], found[:len(found) // 2] + b"no use in weapons of any kind".split() + found[len(found) // 2:]):
+            assert label not in {m[0] for m in scan.find(changed)}
+
+
 def test_license_places(spark):
     texts = ["Released under the MIT License. mit license", "GNU general public license, version 3", None, "", "nothing"]
     rows = {r.doc_id: r for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
