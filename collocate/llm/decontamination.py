@@ -8,6 +8,7 @@ pattern, its bucket holds the candidates, and the whole wording is compared.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -93,13 +94,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] =
     its words count. Repeated documents give repeated rows, repeated items one id.
 
     Items go to the tasks in blocks of at most about ``item_bytes`` each, one pass over the
-    documents for each block; the passes are then merged by document.
+    documents for each block; the passes are then merged by document and text.
     """
     benchmark = benchmark.select("item_id", "text")
     fields = T.StructType.fromDDL("n_words long, spans array<struct<start:int,end:int>>")
     fields = fields.add("items", T.ArrayType(benchmark.schema["item_id"].dataType))
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // item_bytes + 1
+    if blocks > 1:
+        fields = fields.add("text_digest", T.BinaryType())
 
     def one_pass(block: int) -> DataFrame:
         mine = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
@@ -112,7 +115,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] =
                 found = words(text)
                 hits = [hit for table in tables for hit in table.find(found)]
                 ids = set().union(*(h[2] for h in hits)) - {None}
-                return len(found), _merged([h[:2] for h in hits]), list(ids)
+                result = len(found), _merged([h[:2] for h in hits]), list(ids)
+                return result if blocks == 1 else (*result, hashlib.sha256((text or "").encode()).digest())
 
             return find
 
@@ -121,7 +125,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] =
     found = reduce(DataFrame.unionAll, map(one_pass, range(blocks)))
     if blocks == 1:
         return found
-    merged = found.groupBy(*keep, "n_words").agg(
+    merged = found.groupBy(*keep, "n_words", "text_digest").agg(
         F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
         F.count("*").alias("rows"))

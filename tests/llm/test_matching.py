@@ -50,6 +50,14 @@ def test_passages_equal_a_plain_search(spark, item_bytes):
         assert [i for s in r.spans for i in range(s.start, s.end)] == sorted(hit)
 
 
+@pytest.mark.parametrize("item_bytes", [10**6, 5])
+def test_texts_that_share_an_id_keep_their_own_passages(spark, item_bytes):
+    docs = spark.createDataFrame([(1, "ab cd ef"), (1, "gh ij kl")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "ab cd"), (2, "ij kl")], "item_id long, text string")
+    rows = decontamination.find_passages(docs, items, item_bytes=item_bytes).collect()
+    assert sorted((r["items"], [tuple(s) for s in r.spans]) for r in rows) == [([1], [(0, 2)]), ([2], [(1, 3)])]
+
+
 def test_contaminated_documents_go_and_others_stay(spark):
     item = "a test question of some length that nobody should have seen before the exam was set"
     docs = odd_documents(spark)
