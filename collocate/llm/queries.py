@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collocate.llm import (byte_bpe, decontamination, exact_topk, license_scan, license_templates, simhash,
-                           site_quality, surrogates, token_counts, token_files, toxicity)
+from collocate.llm import (byte_bpe, decontamination, exact_topk, license_scan, license_templates, phrases,
+                           simhash, site_quality, surrogates, token_counts, token_files, toxicity, warc)
 from collocate.sources.paths import new_run_folder
 
 MAX_TOKENS = 2_048  # longest document that a training sequence holds whole
@@ -103,3 +103,19 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a training sequence."""
     counted = token_counts.count_tokens(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives every page as a WARC record, each payload once, and describes the records read back."""
+    folder = new_run_folder(spark, "archive")
+    pages = read(spark, data_dir, "pages").select(F.col("page_id").alias("record_id"), F.col("url").alias("uri"), F.current_timestamp().alias("captured_at"),
+                                                  F.col("html").alias("payload"))
+    warc.write_archive(pages, folder)
+    return warc.read_archive(spark, folder).select(
+        F.col("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"), warc.base32_sha1("payload").alias("payload_digest"),
+        warc.header_field("WARC-Type").alias("record_type"), warc.refers_to().cast("long").alias("refers_to"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two to five words in each language."""
+    return phrases.mine_phrases(read(spark, data_dir, "documents"))
