@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collocate.operators import approx, graph, profiles, timeline, trends, vocabulary
+from collocate.operators import approx, graph, profiles, similarity, timeline, trends, vocabulary
 from collocate.operators.cleaning import kept_bigrams, kept_records
 from collocate.plans.job import CollocationJob
 from collocate.queries.common import corpus_job, corpus_lines
@@ -57,6 +57,19 @@ SELECT c.decade, c.word, coalesce(d.dot, 0) / (c.norm * p.norm) AS similarity
 FROM norms c JOIN norms p ON p.decade = c.decade - 10 AND p.word = c.word
 LEFT JOIN dots d ON d.decade = c.decade AND d.word = c.word"""
 
+SIMILAR_WORDS_PER_DECADE_SQL = f"""WITH {ENG},
+e AS (SELECT decade, w1 AS word, 'after' AS side, w2 AS other, npmi AS v FROM colls WHERE npmi > 1e-9
+      UNION ALL SELECT decade, w2, 'before', w1, npmi FROM colls WHERE npmi > 1e-9),
+norms AS (SELECT decade, word, sqrt(sum(v * v)) AS norm FROM e GROUP BY decade, word),
+dots AS (SELECT a.decade, a.word, b.word AS neighbour, sum(a.v * b.v) AS dot FROM e a JOIN e b
+         ON b.decade = a.decade AND b.side = a.side AND b.other = a.other AND b.word <> a.word
+         GROUP BY a.decade, a.word, b.word),
+s AS (SELECT d.decade, d.word, d.neighbour, dot / (n.norm * m.norm) AS similarity FROM dots d
+      JOIN norms n ON n.decade = d.decade AND n.word = d.word JOIN norms m ON m.decade = d.decade AND m.word = d.neighbour)
+SELECT decade, word, neighbour, pos, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY decade, word ORDER BY round(similarity, 9) DESC, neighbour) AS pos FROM s)
+WHERE pos <= 10"""
+
 PAIR_FREQUENCY_TIMELINE_SQL = f"""
 WITH k AS ({KEPT_ENG_SQL}),
 years AS (SELECT year, sum(match_count) AS n FROM k GROUP BY year),
@@ -205,6 +218,11 @@ def word_collocate_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_similarity_to_previous_decade(corpus_job(spark, data_dir, "eng").collocation_set())
 
 
+def similar_words_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A thesaurus: for each English word of a decade the ten words whose collocates are most like its own."""
+    return similarity.similar_words(corpus_job(spark, data_dir, "eng").collocation_set())
+
+
 def pair_frequency_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English pair's yearly share of all occurrences, raw and smoothed over seven years."""
     kept = kept_records(corpus_lines(spark, data_dir, "eng"), "eng").select("year", "w1", "w2", "match_count")

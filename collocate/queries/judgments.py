@@ -120,7 +120,5 @@ def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collocations_per_run_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collocations per decade for each valid run request, with the request's own thresholds."""
-    jobs = {lang: corpus_job(spark, data_dir, lang) for lang in ("eng", "heb")}
-    scores = {lang: job.scores().select("decade", "npmi", "rel_npmi") for lang, job in jobs.items()}
-    periods = {lang: job.per_period(job.totals().select("decade")) for lang, job in jobs.items()}
-    return collocations_per_request(run_requests(spark, data_dir), scores, periods)
+    scores = {lang: corpus_job(spark, data_dir, lang).scores().select("decade", "npmi", "npmi_sum") for lang in ("eng", "heb")}
+    return collocations_per_request(run_requests(spark, data_dir), scores)

@@ -51,6 +51,7 @@ CASES = [
     (analysis.dominant_first_words, analysis.DOMINANT_FIRST_WORDS_SQL),
     (analysis.case_variant_words, analysis.CASE_VARIANT_WORDS_SQL),
     (analysis.unicode_variant_words, analysis.UNICODE_VARIANT_WORDS_SQL),
+    (analysis.similar_words_per_decade, analysis.SIMILAR_WORDS_PER_DECADE_SQL),
     (loads.load_dedup, loads.LOAD_DEDUP_SQL),
     (loads.load_validation_quarantine, loads.LOAD_VALIDATION_QUARANTINE_SQL),
     (loads.shard_load_audit, loads.SHARD_LOAD_AUDIT_SQL),
