@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collocate.llm.components import connected_components
+from collocate.llm.id_filter import mark_likely
 from collocate.llm.texts import map_texts
 
 SHINGLE_WORDS = 3
@@ -178,6 +179,15 @@ def close_links(nodes: DataFrame, max_bits: int = MAX_BITS, trie_size: int = TRI
             .sortWithinPartitions("trie", "part", "value").mapInArrow(_trie_links(max_bits), "a long, b long"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id, fingerprint, root`` of rows with an id; ``root`` is the smallest fingerprint of the component."""
+    prints = fingerprints(docs.where("doc_id IS NOT NULL"), shingle_words).checkpoint()
+    nodes = prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct().checkpoint()
+    roots = connected_components(close_links(nodes, max_bits)).toDF("fingerprint", "root")
+    # Only fingerprints with a link have a root of their own.
+    return prints.join(roots, "fingerprint", "left").select("doc_id", "fingerprint", F.coalesce("root", "fingerprint").alias("root")).checkpoint()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (signed) and ``component_id`` of every document.
 
@@ -185,22 +195,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     component is the smallest ``doc_id`` reachable over such links, the document itself
     included. Exact copies share a fingerprint and enter the join once. Null and empty texts
     have fingerprint zero and are linked like any other. Rows without a ``doc_id`` take no part;
-    repeated rows stay.
+    repeated rows stay, and different texts with one ``doc_id`` are not linked by it.
     """
-    prints = fingerprints(docs.where("doc_id IS NOT NULL"), shingle_words).checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
-    components = connected_components(close_links(nodes, max_bits))
-    named = (nodes.join(components, "node", "left")
-             .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    grouped = _grouped(docs, shingle_words, max_bits)
+    smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(smallest, "root").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without their near-duplicates: of each component the smallest ``doc_id``.
 
-    Columns stay as they are. Of rows that repeat a ``doc_id``, one stays; rows without one are
-    all kept, as nothing tells them apart.
+    Columns stay as they are. Of repeated rows one stays; different texts that share a ``doc_id``
+    are judged each on its own. Rows without an id are all kept, as nothing tells them apart.
+
+    Only documents that may have to go are moved; the others are kept where they lie.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.select(*docs.columns).unionAll(docs.where("doc_id IS NULL"))
+    grouped = _grouped(docs, SHINGLE_WORDS, MAX_BITS)
+    chosen = grouped.groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first")).select("first.*").checkpoint()
+    repeated = grouped.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    doubtful = grouped.join(chosen, ["doc_id", "fingerprint"], "left_anti").select("doc_id").unionAll(repeated)
+    marked = mark_likely(docs, doubtful)
+    judged = fingerprints(marked.where("likely").select(F.col("row").alias("document"), "row.doc_id", "row.text"), keep=("document", "doc_id"))
+    kept = judged.join(chosen, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+    return marked.where("NOT likely").select("row.*").unionAll(kept.select("document.*"))

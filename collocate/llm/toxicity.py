@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collocate.llm import logistic
+from collocate.llm.id_filter import mark_likely
 from collocate.llm.texts import WordMemo, map_texts, packed, row_slices, words
 
 # Documents, about, that the classifier is fitted on, and how many more for each rare form.
@@ -27,6 +28,10 @@ FIT_ROWS = 20_000
 FORM_ROWS = 20
 LEXICON_VOTERS = 12
 
+# How much more frequent a form must be in toxic texts, and the evidence for it in natural logarithms.
+ODDS = 10
+GAIN = 9
+
 # Words and stems, about, whose counts a task holds before it passes them on.
 HELD_FORMS = 300_000
 
@@ -52,58 +57,74 @@ def _forms(word: bytes) -> set[bytes]:
     return {word} | {word[:n] + b"*" for n in (4, 5, 6) if len(word) >= n}
 
 
-def draw_lexicon(texts: DataFrame) -> list[bytes]:
-    """All words and stems that mark toxic texts, from rows of ``text`` and ``toxic``.
-
-    A form must be ten times as frequent in toxic texts as in others, and so by more than chance:
-    its log-likelihood gain over the share of toxic texts must be 9 or more. The best
-    come first, and common insults last if no text shows them to be better.
-    """
+def _count_forms(texts: DataFrame) -> DataFrame:
+    """``form`` and ``n``, the number of texts that have it, for all words and stems."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forms_of = WordMemo(_forms, limit=2_000_000)
-        counts = {0: Counter(), 1: Counter()}
+        counts: Counter[bytes] = Counter()
 
         def summed() -> pa.RecordBatch:
-            forms = [*(counts[0].keys() | counts[1].keys())]
-            return pa.RecordBatch.from_arrays([pa.array(forms, pa.binary()), *(pa.array([counts[t][f] for f in forms], pa.int64()) for t in (1, 0))], names=["form", "toxic", "clean"])
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["form", "n"])
 
         for batch in row_slices(batches):
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts[toxic].update(set().union(*forms_of.of_all(set(words(text)))))
-            if len(counts[0]) + len(counts[1]) > HELD_FORMS:
+            for text in batch.column(0).to_pylist():
+                counts.update(set().union(*forms_of.of_all(set(words(text)))))
+            if len(counts) > HELD_FORMS:
                 yield summed()
-                counts = {0: Counter(), 1: Counter()}
+                counts.clear()
         yield summed()
 
-    texts = texts.where("toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    toxic, clean = texts.agg(F.expr("count_if(toxic = 1)"), F.expr("count_if(toxic = 0)")).first()
-    if not toxic:
-        return []
-    odds = (F.col("toxic") + 0.1) / (toxic + 1) / ((F.col("clean") + 0.1) / (clean + 1))
-    both, share = F.col("toxic") + F.col("clean"), toxic / (toxic + clean)
-    gain = F.col("toxic") * F.log(F.col("toxic") / both / share) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / both / max(1 - share, 1e-9))).otherwise(0)
-    best = (texts.mapInArrow(count, "form binary, toxic long, clean long").groupBy("form")
-            .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where("toxic > 0").where((odds >= 10) & (gain >= 9)).orderBy(gain.desc(), "form"))
-    return list(dict.fromkeys([*(bytes(r.form) for r in best.collect()), *(w.encode() for w in INSULTS)]))
-
-
-def _reader(lexicon: list[bytes]):
-    """For a text: the positions of lexicon forms in it, and the votes as bits."""
+    return texts.select("text").mapInArrow(count, "form binary, n long").groupBy("form").agg(F.sum("n").alias("n"))
+
+
+def candidate_forms(docs: DataFrame, toxic_ids: DataFrame, toxic: int, clean: int) -> list[bytes]:
+    """Forms that may mark toxic texts, and common insults, from texts alone.
+
+    ``toxic_ids`` are the documents labelled as toxic; ``toxic`` and ``clean`` say how many labels there are of
+    either kind. A form that is ``ODDS`` times as frequent in toxic texts as in clean ones is also more frequent
+    there than in all texts, by an amount that follows from their share. Only forms that come
+    near it are candidates, so clean texts need no label here and stay where they are.
+    """
+    likely = mark_likely(docs, toxic_ids).where("likely").select("row.doc_id", "row.text")
+    in_toxic = _count_forms(likely.join(toxic_ids, "doc_id", "left_semi")).withColumnRenamed("n", "toxic")
+    share = toxic / (toxic + clean)
+    excess = 0.7 / (share + (1 - share) / ODDS)
+    # Without any clean text, a form gains this much by each toxic one.
+    often = (F.col("toxic") * float(-np.log(min(share, 0.999))) >= GAIN) & (F.col("toxic") / toxic >= excess * F.col("n") / docs.count())
+    found = in_toxic.join(_count_forms(docs), "form").where(often).select("form").collect()
+    return sorted({*(bytes(r.form) for r in found), *(w.encode() for w in INSULTS)})
+
+
+def draw_lexicon(forms: list[bytes], toxic_with: np.ndarray, clean_with: np.ndarray, toxic: int, clean: int) -> list[int]:
+    """Positions of the forms that mark toxic texts, the best first, common insults last if no text shows them to be better.
+
+    ``toxic_with`` and ``clean_with`` count the labelled texts that have each form. It must be ``ODDS`` times as frequent
+    in toxic texts as in others, and so by more than chance: its log-likelihood gain over the
+    share of toxic texts must be ``GAIN`` or more.
+    """
+    both, share = np.maximum(toxic_with + clean_with, 1), toxic / (toxic + clean)
+    odds = (toxic_with + 0.1) / (toxic + 1) / ((clean_with + 0.1) / (clean + 1))
+    gain = toxic_with * np.log(np.maximum(toxic_with, 1e-9) / both / share) + clean_with * np.log(np.maximum(clean_with, 1e-9) / both / max(1 - share, 1e-9))
+    marks = np.flatnonzero((toxic_with > 0) & (odds >= ODDS) & (gain >= GAIN)).tolist()
+    insults = [forms.index(w.encode()) for w in INSULTS]
+    return list(dict.fromkeys([*sorted(marks, key=lambda i: (-gain[i], forms[i])), *insults]))
+
+
+def _form_reader(lexicon: list[bytes]):
+    """For a text: the positions of the lexicon's forms in it, in order."""
     position = {form: i for i, form in enumerate(lexicon)}
-    # A word votes with its stems: insults as one voter, the others with those that mark toxic texts about as well.
-    ranks = {start: rank for rank, start in enumerate(dict.fromkeys(form[:4] for form in lexicon), 1)}
-    ranks |= {word.encode()[:4]: 0 for word in INSULTS}
-    voter = [min(ranks[form[:4]].bit_length(), LEXICON_VOTERS - 1) for form in lexicon]
     memo = WordMemo(lambda word: [position[f] for f in _forms(word) if f in position], limit=8_000_000)
+    return lambda text: sorted({i for forms in memo.of_all(set(words(text))) for i in forms})
 
-    def read(text: str | None) -> tuple[list[int], int]:
-        found = sorted({i for forms in memo.of_all(set(words(text))) for i in forms})
-        votes = {voter[i] for i in found}
-        votes |= {LEXICON_VOTERS + i for i, p in enumerate(PATTERNS) if text and p.search(text)}
-        return found, sum(1 << v for v in votes)
 
-    return read
+def _voters(lexicon: list[bytes]) -> list[int]:
+    """The voter of each form, as a bit.
+
+    A word votes with its stems: insults as one voter, the others with those that mark toxic texts about as well.
+    """
+    ranks = {start: rank for rank, start in enumerate(dict.fromkeys(form[:4] for form in lexicon), 1)}
+    ranks |= {word.encode()[:4]: 0 for word in INSULTS}
+    return [1 << min(ranks[form[:4]].bit_length(), LEXICON_VOTERS - 1) for form in lexicon]
 
 
 def label_model(votes: np.ndarray, rows: np.ndarray, toxic: np.ndarray, clean: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -158,8 +179,8 @@ class ToxicityModel:
         lexicon, weights, intercept = self.lexicon, np.array(self.weights), self.intercept
 
         def make():
-            read = _reader(lexicon)
-            return lambda text: (float(1 / (1 + np.exp(-np.clip(intercept + weights[read(text)[0]].sum(), -30, 30)))),)
+            read = _form_reader(lexicon)
+            return lambda text: (float(1 / (1 + np.exp(-np.clip(intercept + weights[read(text)].sum(), -30, 30)))),)
 
         return map_texts(docs, make, "toxicity double", keep=keep)
 
@@ -180,10 +201,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     docs = docs.select("doc_id", "text")
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
 
-    lexicon = draw_lexicon(docs.join(labels, "doc_id"))
-    if not lexicon:
+    seen = docs.select("doc_id").join(labels, "doc_id").groupBy("toxic").count().collect()
+    toxic, clean = (sum(r["count"] for r in seen if r.toxic == t) for t in (1, 0))
+    if not toxic:
         return ToxicityModel([], [], -10.0)
-    read = map_texts(docs, lambda: _reader(lexicon), "forms array<int>, votes long").join(labels, "doc_id", "left").checkpoint()
+    candidates = candidate_forms(docs, labels.where("toxic = 1").select("doc_id").distinct(), toxic, clean)
+
+    def make():
+        forms_of = _form_reader(candidates)
+        return lambda text: (forms_of(text), sum(1 << LEXICON_VOTERS + i for i, p in enumerate(PATTERNS) if text and p.search(text)))
+
+    read = map_texts(docs, make, "found array<int>, patterns long").join(labels, "doc_id", "left").checkpoint()
+    counts = np.zeros((2, len(candidates)))
+    for r in read.where("toxic IS NOT NULL").select("toxic", F.explode("found").alias("form")).groupBy("toxic", "form").count().collect():
+        counts[r.toxic, r.form] = r["count"]
+    chosen = draw_lexicon(candidates, counts[1], counts[0], toxic, clean)
+    lexicon = [candidates[i] for i in chosen]
+    position = np.full(len(candidates), -1, np.int32)
+    position[chosen] = np.arange(len(chosen))
+    forms = F.array_sort(F.filter(F.transform("found", lambda i: F.get(F.lit(position), i)), lambda i: i >= 0))
+    votes = F.aggregate("forms", F.col("patterns"), lambda bits, i: bits.bitwiseOR(F.get(F.lit(np.array(_voters(lexicon), np.int64)), i)))
+    read = read.withColumn("forms", forms).withColumn("votes", votes).select("doc_id", "toxic", "forms", "votes")
     # At most 2 ** 16 combinations of votes.
     counted = read.groupBy("votes").agg(F.count("*").alias("rows"), F.expr("count_if(toxic = 1)").alias("toxic"), F.expr("count_if(toxic = 0)").alias("clean")).collect()
     combinations = np.array([r.votes for r in counted])

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from collocate.llm import components, decontamination, exact_topk, license_scan, license_templates, simhash
+from collocate.llm import components, decontamination, exact_topk, id_filter, license_scan, license_templates, simhash
 from collocate.llm.texts import words
 from tests.llm.rows import TEXTS, documents, odd_documents
 
@@ -120,6 +120,23 @@ def test_one_document_of_each_group_stays(spark):
     assert len(ids) == len(set(ids)) and {0, 3, 6} <= set(ids) and not {1, 2} & set(ids)
 
 
+def test_different_texts_with_one_id_are_kept_apart(spark):
+    """Row 5 repeats row 1 once and says something else once; row 7 stands twice."""
+    rows = [(1, "ab cd ef gh"), (5, "ab cd ef gh"), (5, "quite another text"), (7, "and a third one"), (7, "and a third one"), (None, "ab cd ef gh")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, simhash.keep_one_of_each(docs).collect()), key=str) == sorted({rows[0], rows[2], rows[3], rows[5]}, key=str)
+    assert sorted((r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()) == [(1, 1), (5, 1), (5, 5), (7, 7), (7, 7)]
+
+
+def test_ids_are_marked_where_they_lie(spark):
+    rows = spark.range(3000).selectExpr("nullif(id, 5) AS doc_id", "'mine' AS likely")
+    ids = spark.range(0, 3000, 3).selectExpr("nullif(id, 9) AS doc_id")
+    marked = {r.row.doc_id: r.likely for r in id_filter.mark_likely(rows, ids).collect()}
+    assert len(marked) == 3000 and not marked[None]
+    wanted = {i for i in range(0, 3000, 3)} - {9}
+    assert all(marked[i] for i in wanted) and sum(marked.values()) < len(wanted) + 5
+
+
 def test_long_chains_settle(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(500, 500), (None, 3), (7, 7), (900, 901)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}
