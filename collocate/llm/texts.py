@@ -77,17 +77,18 @@ class WordEncoder:
     ``encode_all`` returns the ids of each string as bytes of ``dtype``. Words keep the space
     before them; ``encode_later``, if given, returns the ids of many words, without it, as one
     array, and how many each has. The ids of known words lie in one array, from which a batch of texts is put
-    together; once it holds more than ``limit`` words, the next batch starts afresh.
+    together; once the words hold more than ``limit`` characters, with 8 more for each word, the
+    next batch starts afresh. The default holds about a million words.
     """
 
     def __init__(self, encode_all: Callable[[list[str]], list[bytes]], dtype: str,
-                 encode_later: Callable[[list[str]], tuple[np.ndarray, np.ndarray]] | None = None, limit: int = 1_400_000) -> None:
+                 encode_later: Callable[[list[str]], tuple[np.ndarray, np.ndarray]] | None = None, limit: int = 16_000_000) -> None:
         self.encode_later = encode_later or (lambda words: self.encode_each([f" {word}" for word in words]))
         self.encode_all, self.dtype, self.limit = encode_all, np.dtype(dtype), limit
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers, self.ids, self.sizes = WordNumbers(), np.zeros(0, self.dtype), np.zeros(0, np.int64)
+        self.numbers, self.ids, self.sizes, self.held = WordNumbers(), np.zeros(0, self.dtype), np.zeros(0, np.int64), 0
 
     def encode_each(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all strings in one array, and how many each has."""
@@ -97,7 +98,7 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> pa.ListArray:
         """The ids of each text; none for null."""
-        if len(self.numbers) > self.limit:
+        if self.held > self.limit:
             self._forget()
         parts = [_WORD_START.split(text or "") for text in texts]
         n_words = np.fromiter(map(len, parts), np.int64, len(parts))
@@ -105,6 +106,7 @@ class WordEncoder:
         numbers = np.fromiter(map(self.numbers.__getitem__, later), np.int64, int(n_words.sum()) - len(parts))
 
         ids, sizes = self.encode_later(self.numbers.new)
+        self.held += sum(map(len, self.numbers.new)) + 8 * len(self.numbers.new)
         self.numbers.new.clear()
         self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
         ids, sizes = self.encode_each([p[0] for p in parts])  # first words follow no space

@@ -33,7 +33,7 @@ ODDS = 10
 GAIN = 9
 
 # Words and stems, about, whose counts a task holds before it passes them on.
-HELD_FORMS = 300_000
+HELD_FORMS = 150_000
 
 # Common insults, beside which the lexicon is drawn from labelled texts.
 INSULTS = """
