@@ -12,8 +12,8 @@ from collocate.operators.loads import load_bigrams
 from collocate.plans.convert import convert_corpus, read_quarantine, read_typed
 from collocate.plans.merge import PairCountStore, kept_load_records, merge_daily
 from collocate.sources import staging
-from collocate.sources.sequencefile import read_sequencefile, write_sequencefile
-from collocate.sources.tables import read_lines, read_loads
+from collocate.sources.sequencefile import LONG, TEXT, read_sequencefile, write_sequencefile
+from collocate.sources.tables import LINES_SCHEMA, read_lines, read_loads
 from tests.conftest import lines_df
 from tests.fixtures import RECORD_RULES
 
@@ -37,6 +37,13 @@ def test_late_records_of_a_merged_day_are_counted(spark, data_dir, out_dir):
     assert sorted(table.collect()) == sorted(counts.pair_counts(load_bigrams(loads)).collect())
 
 
+def test_sequencefile_keys_of_any_size_are_longs(spark, out_dir):
+    rows = [(5, "small"), (5, "repeated"), (-1, "negative"), (2 ** 40, "large"), (None, "x" * 200), (7, None)]
+    write_sequencefile(spark.createDataFrame(rows, LINES_SCHEMA).repartition(2), out_dir)
+    stored = spark.sparkContext.sequenceFile(out_dir, LONG, TEXT).collect()
+    assert sorted(stored) == sorted((key or 0, line or "") for key, line in rows)
+
+
 def test_sequencefile_round_trip_keeps_every_line(spark, out_dir):
     # made up: keys above 2^32 like the corpus record keys, with odd text values
     lines = [r[0] for r in RECORD_RULES] + ["trailing cr\r", "", "\U0001F600 x\t1\t2"]

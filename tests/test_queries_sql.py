@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from collocate.queries import analysis, judgments, loads, records, scores, streams, variants
+from collocate.queries import analysis, judgments, language, loads, records, scores, streams, variants
 from tests.sqlcheck import assert_same
 
 CASES = [
@@ -71,6 +71,11 @@ CASES = [
     (variants.collocation_report_roundtrip, scores.EXTRACT_COLLOCATIONS_ENG_SQL),
     (analysis.word_collocate_shift, analysis.WORD_COLLOCATE_SHIFT_SQL),
     (analysis.pair_frequency_timeline, analysis.PAIR_FREQUENCY_TIMELINE_SQL),
+    (language.bigram_language_model, language.BIGRAM_LANGUAGE_MODEL_SQL),
+    (language.decade_keywords, language.DECADE_KEYWORDS_SQL),
+    (language.likely_misprints, language.LIKELY_MISPRINTS_SQL),
+    (language.reconcile_corpus_with_loads, language.RECONCILE_CORPUS_WITH_LOADS_SQL),
+    (language.compare_association_measures, language.COMPARE_ASSOCIATION_MEASURES_SQL),
     (streams.streaming_pair_counts, streams.STREAMING_PAIR_COUNTS_SQL),
     (streams.streaming_decade_totals, streams.STREAMING_DECADE_TOTALS_SQL),
     (streams.streaming_load_volume_hourly, streams.STREAMING_LOAD_VOLUME_HOURLY_SQL),
