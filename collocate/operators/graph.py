@@ -3,9 +3,9 @@
 Both are iterative DataFrame algorithms keyed on ``(decade, word)``: every decade's graph is
 processed by all tasks at once, and no decade has to fit in one task. The edges are checkpointed
 once, then kept in memory partitioned by their source word, so each round shuffles only what the
-words pass on. A word has at most as many edges as its decade has words, which bounds the rows of
-one key. Per-word results are checkpointed, which cuts the lineage and bounds what a lost
-executor recomputes.
+words pass on. The edges of a word with very many are split into parts over several tasks, and what
+the word passes on is copied to each part. Per-word results are checkpointed, which cuts the
+lineage and bounds what a lost executor recomputes.
 """
 
 from __future__ import annotations
@@ -18,12 +18,28 @@ DAMPING = 0.85
 RANK_TOLERANCE = 1e-10
 # PageRank rounds planned as one job; the ranks are checkpointed after each such job.
 ROUNDS_PER_JOB = 8
+# Edges of one word that stay together.
+PART_EDGES = 100_000
 
 
-def _kept_by_source(edges: DataFrame) -> DataFrame:
-    """Edges checkpointed, then cached in partitions by ``(decade, src)``."""
+def _kept_by_source(edges: DataFrame, words: DataFrame, part_edges: int) -> tuple[DataFrame, DataFrame]:
+    """Edges checkpointed, then cached by ``(decade, src, part)``; and ``words`` with their number of ``parts``.
+
+    Fewer than edges / ``part_edges`` words have several parts, so the table of these is broadcast.
+    """
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return edges.checkpoint().repartition(partitions, "decade", "src").persist()
+    edges = edges.checkpoint()
+    hubs = edges.groupBy("decade", F.col("src").alias("word")).agg(F.count(F.lit(1)).alias("edges")) \
+        .where(F.col("edges") > part_edges).select("decade", "word", F.ceil(F.col("edges") / part_edges).cast("int").alias("parts")).checkpoint()
+    part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
+    split = edges.join(F.broadcast(hubs.withColumnRenamed("word", "src")), ["decade", "src"], "left") \
+        .select(*edges.columns, part.alias("part")).repartition(partitions, "decade", "src", "part").persist()
+    return split, words.join(F.broadcast(hubs), ["decade", "word"], "left").select(*words.columns, F.coalesce("parts", F.lit(1)).alias("parts"))
+
+
+def _to_parts(words: DataFrame) -> DataFrame:
+    """A copy of each word's row, as ``src``, for each part of its edges."""
+    return words.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumnRenamed("word", "src")
 
 
 def _undirected(collocations: DataFrame) -> DataFrame:
@@ -39,7 +55,7 @@ def vertices(collocations: DataFrame) -> DataFrame:
             .unionByName(collocations.select("decade", F.col("w2").alias("word"))).distinct())
 
 
-def connected_components(collocations: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(collocations: DataFrame, max_rounds: int = MAX_ROUNDS, part_edges: int = PART_EDGES) -> DataFrame:
     """``decade, word, component, size``: component is the smallest word of the word's cluster.
 
     Minimum-label propagation with pointer jumping: each round a word takes the smallest label
@@ -47,17 +63,17 @@ def connected_components(collocations: DataFrame, max_rounds: int = MAX_ROUNDS)
     inside the component, and the number of rounds grows with the logarithm of the cluster
     diameter rather than the diameter itself.
     """
-    edges = _kept_by_source(_undirected(collocations))
-    labels = vertices(collocations).select("decade", "word", F.col("word").alias("label")).checkpoint()
+    edges, words = _kept_by_source(_undirected(collocations), vertices(collocations), part_edges)
+    labels = words.select("decade", "word", F.col("word").alias("label"), "parts").checkpoint()
     for _ in range(max_rounds):
-        via_edges = edges.join(labels.select("decade", F.col("word").alias("src"), "label"), ["decade", "src"]) \
-            .select("decade", F.col("dst").alias("word"), "label")
-        hooked = labels.unionByName(via_edges).groupBy("decade", "word").agg(F.min("label").alias("label"))
+        via_edges = edges.join(_to_parts(labels), ["decade", "src", "part"]) \
+            .select("decade", F.col("dst").alias("word"), "label", F.lit(1).alias("parts"))
+        hooked = labels.unionByName(via_edges).groupBy("decade", "word").agg(F.min("label").alias("label"), F.max("parts").alias("parts"))
         jump = hooked.select("decade", F.col("word").alias("label"), F.col("label").alias("jumped"))
         new = (hooked.join(jump, ["decade", "label"], "left")
-               .select("decade", "word", F.least("label", F.coalesce("jumped", "label")).alias("label"))
+               .select("decade", "word", F.least("label", F.coalesce("jumped", "label")).alias("label"), "parts")
                .checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "old"), ["decade", "word"]) \
+        changed = new.join(labels.select("decade", "word", F.col("label").alias("old")), ["decade", "word"]) \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
@@ -71,7 +87,7 @@ def connected_components(collocations: DataFrame, max_rounds: int = MAX_ROUNDS)
 
 
 def pagerank(collocations: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE,
-             max_rounds: int = 1000, rounds_per_job: int = ROUNDS_PER_JOB) -> DataFrame:
+             max_rounds: int = 1000, rounds_per_job: int = ROUNDS_PER_JOB, part_edges: int = PART_EDGES) -> DataFrame:
     """``decade, word, rank``: PageRank of each decade's directed collocation graph.
 
     ``rank(v) = (1 - d) / V + d * (sum of rank(u) / outdegree(u) over edges u -> v
@@ -93,17 +109,18 @@ def pagerank(collocations: DataFrame, damping: float = DAMPING, tolerance: float
     # A row without a share carries a word's own sum to the next round.
     own = words.select("decade", F.col("word").alias("src"), F.col("word").alias("dst"),
                        F.lit(None).cast("double").alias("share"))
-    links = _kept_by_source(links.unionByName(own))
-    state = words.select("decade", "word", F.lit(1.0).alias("gain"), F.lit(0.0).alias("x"))
+    links, words = _kept_by_source(links.unionByName(own), words, part_edges)
+    state = words.select("decade", "word", F.lit(1.0).alias("gain"), F.lit(0.0).alias("x"), "parts").checkpoint()
     is_own = F.col("share").isNull()
     for done in range(0, max_rounds, rounds_per_job):
         for _ in range(min(rounds_per_job, max_rounds - done)):
-            passed = links.join(state.withColumnRenamed("word", "src"), ["decade", "src"]) \
+            passed = links.join(_to_parts(state), ["decade", "src", "part"]) \
                 .where(is_own | (F.col("gain") > 0))
             state = passed.select("decade", F.col("dst").alias("word"),
                                   F.when(is_own, 0.0).otherwise(F.col("share") * F.col("gain")).alias("gain"),
-                                  F.when(is_own, F.col("x") + F.col("gain")).otherwise(0.0).alias("x")) \
-                .groupBy("decade", "word").agg(F.sum("gain").alias("gain"), F.sum("x").alias("x"))
+                                  F.when(is_own, F.col("x") + F.col("gain")).otherwise(0.0).alias("x"),
+                                  F.when(is_own, F.col("parts")).alias("parts")) \
+                .groupBy("decade", "word").agg(F.sum("gain").alias("gain"), F.sum("x").alias("x"), F.max("parts").alias("parts"))
         state = state.checkpoint()
         to_come = state.groupBy("decade").agg((F.sum("gain") / (1 - damping)).alias("rest"))
         if to_come.where(F.col("rest") > tolerance).isEmpty():

@@ -1,8 +1,8 @@
 """Incremental merge of load batches into a stored pair-count table.
 
 Each batch adds a folder ``v<day>`` (``v<day>.2`` and so on for further batches of a day):
-``records`` holds the kept load records that were new, and ``counts`` their sums per
-``(decade, w1, w2)``. The table is the sum over all folders, so a merge writes only what it adds.
+``records`` holds the kept load records that were new, ``id_blocks`` the ranges in which their ids
+lie, and ``counts`` their sums per ``(decade, w1, w2)``. The table is the sum over all folders, so a merge writes only what it adds.
 Which records are new is decided by their ids alone: one that arrives late, for a day merged
 before, is counted, and merging the same batch again changes nothing.
 """
@@ -25,6 +25,15 @@ PAIR_COUNTS_SCHEMA = T.StructType([
 SECONDS_PER_DAY = 86_400
 IDS_SCHEMA = T.StructType([T.StructField("rec_id", T.LongType())])
 
+# Ids that share all but their last 16 bits lie in one block. Ids rise with time, so a day's
+# records fill few blocks, and another day has hardly any of them.
+BLOCK_BITS = 16
+BLOCKS_SCHEMA = T.StructType([T.StructField("block", T.LongType())])
+
+
+def id_blocks(records: DataFrame) -> DataFrame:
+    return records.select(F.shiftright("rec_id", BLOCK_BITS).alias("block")).distinct()
+
 
 def kept_load_records(loads: DataFrame, corpus: str = "eng-all", stop_list: str = "eng") -> DataFrame:
     """``rec_id, day, decade, w1, w2, match_count`` of kept load records, one row per record.
@@ -59,9 +68,19 @@ class PairCountStore:
         """Days with at least one merged batch, in order."""
         return sorted({f.rsplit("/v", 1)[1].split(".")[0] for f in self._complete()})
 
-    def _read(self, part: str, schema: T.StructType) -> DataFrame:
-        folders = [f"{f}/{part}" for f in self._complete()]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+    def _read(self, part: str, schema: T.StructType, folders: list[str] | None = None) -> DataFrame:
+        found = [f"{f}/{part}" for f in (self._complete() if folders is None else folders)]
+        return self.spark.read.schema(schema).parquet(*found) if found else self.spark.createDataFrame([], schema)
+
+    def folders_with(self, records: DataFrame) -> list[str]:
+        """The merged folders that may hold ids of these records; no other can."""
+        complete = self._complete()
+        if not complete:
+            return []
+        folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(v[^/]+)/id_blocks/[^/]+$", 1)
+        shared = self._read("id_blocks", BLOCKS_SCHEMA, complete).select("block", folder.alias("folder")) \
+            .join(id_blocks(records), "block", "left_semi").select("folder").distinct().collect()
+        return sorted(f"{self.root}/{r.folder}" for r in shared)
 
     def table(self) -> DataFrame:
         """The counts of all merged batches (empty before the first)."""
@@ -69,11 +88,13 @@ class PairCountStore:
 
     def merge(self, batch: DataFrame, day: str) -> bool:
         """Add the kept records of a batch that were not merged before; False if there are none."""
-        new = batch.join(self._read("records", IDS_SCHEMA), "rec_id", "left_anti")
+        batch = batch.checkpoint()
+        new = batch.join(self._read("records", IDS_SCHEMA, self.folders_with(batch)), "rec_id", "left_anti")
         if new.isEmpty():
             return False
         folder = staging.free_attempt(self.spark, f"{self.root}/v{day}")
         records = staging.stage(new, folder + "/records")
+        staging.save_table(id_blocks(records), folder + "/id_blocks")
         staging.save_table(records.groupBy("decade", "w1", "w2").agg(F.sum("match_count").alias("c12")), folder + "/counts")
         return True
 

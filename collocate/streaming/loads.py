@@ -8,7 +8,8 @@ The log arrives as Parquet files in any order and batching. Every job:
   all shuffle partitions (use the RocksDB state store for large logs);
 * aggregates in ``update`` mode and appends each micro-batch's changed rows, tagged with the
   batch id, to a table (``UpdateLog``). The current result is, per key, the row of the latest
-  batch. Rewriting a batch that was already committed is skipped, so a replay after a failure
+  batch. Every so many batches the current result is stored as a snapshot, and reads start from the
+  last one. Rewriting a batch that was already committed is skipped, so a replay after a failure
   changes nothing;
 * keeps its progress in a checkpoint folder, so a stopped job restarts where it stopped.
 """
@@ -29,6 +30,9 @@ from collocate.plans.job import DEFAULT_MIN_NPMI, DEFAULT_MIN_REL_NPMI, Collocat
 from collocate.sources import paths, staging
 from collocate.sources.tables import LOADS_SCHEMA
 
+# Batches after which the current result is stored whole.
+SNAPSHOT_BATCHES = 10
+
 TOUCHED_SCHEMA = T.StructType([T.StructField("decade", T.IntegerType())])
 COLLOCATIONS_SCHEMA = T.StructType([
     T.StructField("decade", T.IntegerType()), T.StructField("w1", T.StringType()),
@@ -57,34 +61,60 @@ class UpdateLog:
     def _batch(self, batch_id: int) -> str:
         return f"{self.root}/batch={batch_id:012d}"
 
+    def has(self, batch_id: int) -> bool:
+        return staging.complete_attempt(self.spark, self._batch(batch_id)) is not None
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows once; a batch already committed is not written again."""
-        if staging.complete_attempt(self.spark, self._batch(batch_id)) is None:
+        if not self.has(batch_id):
             rows.write.mode("errorifexists").parquet(staging.free_attempt(self.spark, self._batch(batch_id)))
 
-    def batches(self) -> list[tuple[int, str]]:
-        """Committed batches as ``(batch id, folder)``; incomplete attempts are skipped."""
+    def _stored(self, kind: str) -> list[tuple[int, str]]:
+        """Committed folders of a kind as ``(batch id, folder)``; incomplete attempts are skipped."""
         done = []
         for name in paths.list_names(self.spark, self.root):
-            if name.startswith("batch=") and "." not in name:
+            if name.startswith(f"{kind}=") and "." not in name:
                 folder = staging.complete_attempt(self.spark, f"{self.root}/{name}")
                 if folder is not None:
                     done.append((int(name.split("=")[1]), folder))
         return done
 
+    def batches(self) -> list[tuple[int, str]]:
+        """Committed batches since the last snapshot as ``(batch id, folder)``."""
+        last = max((i for i, _ in self._stored("snapshot")), default=-1)
+        return [(i, folder) for i, folder in self._stored("batch") if i > last]
+
+    def batch_rows(self, batch_id: int, schema) -> DataFrame:
+        """The rows that one committed batch stored."""
+        return self.spark.read.schema(schema).parquet(staging.complete_attempt(self.spark, self._batch(batch_id)))
+
     def rows(self, schema) -> DataFrame:
-        """All stored rows with their ``batch`` id, read from the committed folders in one scan."""
-        folders = [folder for _, folder in self.batches()]
-        if not folders:
-            return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long"))
-        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([0-9]+)[^/]*/[^/]*$", 1).cast("long")
-        return self.spark.read.schema(schema).parquet(*folders).withColumn("batch", batch)
+        """The last snapshot and all rows stored since, with their ``batch`` id."""
+        tagged = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        snapshots, folders = self._stored("snapshot"), [folder for _, folder in self.batches()]
+        found = self.spark.read.schema(tagged).parquet(max(snapshots)[1]) if snapshots else self.spark.createDataFrame([], tagged)
+        if folders:
+            batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([0-9]+)[^/]*/[^/]*$", 1).cast("long")
+            since = self.spark.read.schema(schema).parquet(*folders).withColumn("batch", batch)
+            found = found.unionByName(since) if snapshots else since
+        return found
+
+    def _latest(self, keys: Sequence[str], schema) -> DataFrame:
+        """Per key, the values and the id of the latest batch that updated it (a partial aggregate)."""
+        values = [f.name for f in schema.fields if f.name not in keys]
+        latest = F.max_by(F.struct(*values, "batch"), F.col("batch")).alias("_v")
+        return self.rows(schema).groupBy(*keys).agg(latest).select(*keys, *[f"_v.{v}" for v in values], "_v.batch")
 
     def latest(self, keys: Sequence[str], schema) -> DataFrame:
-        """Per key, the values of the latest batch that updated it (a partial aggregate)."""
-        values = [f.name for f in schema.fields if f.name not in keys]
-        latest = F.max_by(F.struct(*values), F.col("batch")).alias("_v")
-        return self.rows(schema).groupBy(*keys).agg(latest).select(*keys, *[f"_v.{v}" for v in values])
+        """Per key, the values of the latest batch that updated it."""
+        return self._latest(keys, schema).drop("batch")
+
+    def snapshot(self, keys: Sequence[str], schema) -> None:
+        """Store the current result, so that later reads skip all batches so far. These stay on disk."""
+        batches = self.batches()
+        if batches:
+            path = staging.free_attempt(self.spark, f"{self.root}/snapshot={batches[-1][0]:012d}")
+            self._latest(keys, schema).select(*schema.fieldNames(), "batch").write.mode("errorifexists").parquet(path)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -93,11 +123,13 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _start(updates: DataFrame, log: UpdateLog, checkpoint: str, on_batch=None) -> StreamingQuery:
+def _start(updates: DataFrame, log: UpdateLog, keys: Sequence[str], checkpoint: str, on_batch=None) -> StreamingQuery:
     def sink(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
         if on_batch is not None:
-            on_batch(batch, batch_id)
+            on_batch(batch_id)
+        if len(log.batches()) >= SNAPSHOT_BATCHES:
+            log.snapshot(keys, updates.schema)
     return (updates.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -118,8 +150,9 @@ def stream_pair_counts(loads: DataFrame, out_dir: str, corpus: str = "eng-all")
     updates = kept_load_stream(loads, corpus).groupBy("decade", "w1", "w2") \
         .agg(F.sum("match_count").alias("c12"))
     log = UpdateLog(spark, f"{out_dir}/pair_counts")
-    _run(_start(updates, log, f"{out_dir}/checkpoint"))
-    return log.latest(["decade", "w1", "w2"], updates.schema)
+    keys = ["decade", "w1", "w2"]
+    _run(_start(updates, log, keys, f"{out_dir}/checkpoint"))
+    return log.latest(keys, updates.schema)
 
 
 def stream_decade_totals(loads: DataFrame, out_dir: str, corpus: str = "eng-all") -> DataFrame:
@@ -127,8 +160,9 @@ def stream_decade_totals(loads: DataFrame, out_dir: str, corpus: str = "eng-all"
     spark = loads.sparkSession
     updates = kept_load_stream(loads, corpus).groupBy("decade").agg(F.sum("match_count").alias("n"))
     log = UpdateLog(spark, f"{out_dir}/decade_totals")
-    _run(_start(updates, log, f"{out_dir}/checkpoint"))
-    return log.latest(["decade"], updates.schema)
+    keys = ["decade"]
+    _run(_start(updates, log, keys, f"{out_dir}/checkpoint"))
+    return log.latest(keys, updates.schema)
 
 
 def stream_hourly_volume(loads: DataFrame, out_dir: str) -> DataFrame:
@@ -140,8 +174,9 @@ def stream_hourly_volume(loads: DataFrame, out_dir: str) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("records"), F.sum(positive).alias("occurrences"))
                .select("corpus", F.col("w.start").alias("window_start"), "records", "occurrences"))
     log = UpdateLog(spark, f"{out_dir}/hourly_volume")
-    _run(_start(updates, log, f"{out_dir}/checkpoint"))
-    return log.latest(["corpus", "window_start"], updates.schema)
+    keys = ["corpus", "window_start"]
+    _run(_start(updates, log, keys, f"{out_dir}/checkpoint"))
+    return log.latest(keys, updates.schema)
 
 
 def stream_invalid_counts(loads: DataFrame, out_dir: str) -> DataFrame:
@@ -151,8 +186,9 @@ def stream_invalid_counts(loads: DataFrame, out_dir: str) -> DataFrame:
                .where(F.col("reason").isNotNull()).dropDuplicates(["rec_id"]))
     updates = invalid.groupBy("shard", "reason").agg(F.count(F.lit(1)).alias("records"))
     log = UpdateLog(spark, f"{out_dir}/invalid_counts")
-    _run(_start(updates, log, f"{out_dir}/checkpoint"))
-    return log.latest(["shard", "reason"], updates.schema)
+    keys = ["shard", "reason"]
+    _run(_start(updates, log, keys, f"{out_dir}/checkpoint"))
+    return log.latest(keys, updates.schema)
 
 
 def stream_collocations(loads: DataFrame, out_dir: str, corpus: str = "eng-all",
@@ -171,11 +207,13 @@ def stream_collocations(loads: DataFrame, out_dir: str, corpus: str = "eng-all",
     pair_log = UpdateLog(spark, f"{out_dir}/pair_counts")
     coll_log = UpdateLog(spark, f"{out_dir}/collocations")
     touched_log = UpdateLog(spark, f"{out_dir}/touched_decades")
-    pair_schema = updates.schema
+    pair_schema, pair_keys = updates.schema, ["decade", "w1", "w2"]
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("decade").distinct()
-        current = pair_log.latest(["decade", "w1", "w2"], pair_schema) \
+    def refresh(batch_id: int) -> None:
+        if touched_log.has(batch_id):  # written last: the whole refresh was done before a restart
+            return
+        touched = pair_log.batch_rows(batch_id, pair_schema).select("decade").distinct()
+        current = pair_log.latest(pair_keys, pair_schema) \
             .join(checked_broadcast(touched)[0], "decade", "left_semi")
         bigrams = current.select("decade", "w1", "w2", F.col("c12").alias("match_count"))
         job = CollocationJob(bigrams, staging.free_attempt(spark, f"{out_dir}/rescore/batch={batch_id:012d}"),
@@ -183,7 +221,7 @@ def stream_collocations(loads: DataFrame, out_dir: str, corpus: str = "eng-all",
         coll_log.write(job.collocation_set(), batch_id)
         touched_log.write(touched, batch_id)
 
-    _run(_start(updates, pair_log, f"{out_dir}/checkpoint", refresh))
+    _run(_start(updates, pair_log, pair_keys, f"{out_dir}/checkpoint", refresh))
     latest_per_decade = touched_log.rows(TOUCHED_SCHEMA).groupBy("decade").agg(F.max("batch").alias("batch"))
     colls = coll_log.rows(COLLOCATIONS_SCHEMA)
     return colls.join(checked_broadcast(latest_per_decade)[0], ["decade", "batch"], "left_semi") \

@@ -47,6 +47,13 @@ def test_pagerank_equals_power_iteration(spark):
     assert max(abs(got[k] - expected[k]) for k in got) < 1e-11
 
 
+def test_words_whose_edges_are_split_keep_their_results(spark):
+    colls = _colls(spark, EDGES + [(1960, "hub", f"p{i}") for i in range(3, 12)])
+    for run in (graph.connected_components, graph.pagerank):
+        whole, split = ({r[:2]: r[2] for r in run(colls, part_edges=n).collect()} for n in (1000, 2))
+        assert whole == pytest.approx(split) if run is graph.pagerank else whole == split
+
+
 def test_pagerank_refuses_unsettled_ranks(spark):
     with pytest.raises(RuntimeError, match="settle"):
         graph.pagerank(_colls(spark, [(1980, "m", "n"), (1980, "n", "m")]), max_rounds=5)

@@ -30,6 +30,20 @@ def test_daily_merge_equals_recount_and_reruns_change_nothing(spark, data_dir, o
     assert sorted(store.table().collect()) == sorted(expected.collect())
 
 
+def test_a_merge_reads_only_folders_that_can_hold_its_ids(spark, out_dir):
+    def batch(first, count):
+        return spark.range(first, first + count).selectExpr("id AS rec_id", "1900 AS decade", "'a' AS w1", "'b' AS w2", "1L AS match_count")
+
+    store = PairCountStore(spark, out_dir)
+    for i, day in enumerate(("2026-03-01", "2026-03-02", "2026-03-03")):
+        assert store.folders_with(batch(i << 20, 10)) == []
+        assert store.merge(batch(i << 20, 100), day)
+    late = batch(1 << 20, 150)
+    assert store.folders_with(late) == [f"{out_dir}/v2026-03-02"]
+    assert store.merge(late, "2026-03-03") and not store.merge(late, "2026-03-04")
+    assert [tuple(r) for r in store.table().collect()] == [(1900, "a", "b", 350)]
+
+
 def test_late_records_of_a_merged_day_are_counted(spark, data_dir, out_dir):
     loads = read_loads(spark, os.path.join(data_dir, "sf0.001", "gram_loads.parquet"))
     merge_daily(spark, loads.where("rec_id % 5 <> 0"), out_dir)

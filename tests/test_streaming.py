@@ -23,17 +23,22 @@ def _split_into_files(spark, data_dir, folder, parts=3):
     return loads
 
 
-def test_pair_counts_across_batches_and_restart(spark, data_dir, out_dir):
+def test_pair_counts_across_batches(spark, data_dir, out_dir):
     loads = _split_into_files(spark, data_dir, out_dir)
-    stream = S.read_load_stream(spark, f"{out_dir}/in/*", files_per_batch=1)
-    # First run stops after two files; the restart continues from the checkpoint.
-    first = spark.readStream.schema(stream.schema).option("maxFilesPerTrigger", 1).parquet(f"{out_dir}/in/batch0")
-    S.stream_pair_counts(first, f"{out_dir}/job")
-    result = S.stream_pair_counts(S.read_load_stream(spark, f"{out_dir}/in/*", files_per_batch=1), f"{out_dir}/job2")
+    result = S.stream_pair_counts(S.read_load_stream(spark, f"{out_dir}/in/*", files_per_batch=1), f"{out_dir}/job")
     expected = counts.pair_counts(load_bigrams(loads))
     assert sorted(result.collect()) == sorted(expected.collect())
 
 
+def test_reads_start_from_the_last_snapshot(spark, data_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(S, "SNAPSHOT_BATCHES", 2)
+    loads = _split_into_files(spark, data_dir, out_dir)
+    result = S.stream_pair_counts(S.read_load_stream(spark, f"{out_dir}/in/*", files_per_batch=1), f"{out_dir}/job")
+    assert sorted(result.collect()) == sorted(counts.pair_counts(load_bigrams(loads)).collect())
+    log = S.UpdateLog(spark, f"{out_dir}/job/pair_counts")
+    assert len(log.batches()) < 2 and any("/snapshot=" in f for f in result.inputFiles())
+
+
 def test_restart_from_checkpoint_counts_each_record_once(spark, data_dir, out_dir):
     loads = _split_into_files(spark, data_dir, out_dir)
     job = f"{out_dir}/job"
