@@ -13,7 +13,7 @@ PAIR = ["lang", "w1", "w2"]
 
 def expected() -> Column:
     """Occurrences of the pair if its words were independent."""
-    return F.col("c1") * F.col("c2") / F.col("n")
+    return F.col("c1").cast("double") * F.col("c2") / F.col("n")
 
 
 def t_score() -> Column:
