@@ -25,9 +25,10 @@ def decade_keywords(frequencies: DataFrame, k: int = 20) -> DataFrame:
     a, both = F.col("occurrences").cast("double"), F.col("everywhere").cast("double")
     here, corpus = F.col("total").cast("double"), F.col("corpus").cast("double")
     b, others = both - a, corpus - here
-    rest = F.when(b > 0, b * F.log(b * corpus / (others * both))).otherwise(0.0)
-    keyness = 2 * (a * F.log(a * corpus / (here * both)) + rest)
-    typical = rows.where((others > 0) & (a * others > b * here)).select("decade", "word", keyness.alias("keyness"))
+    # Occurrences against those expected if the word had the same share everywhere.
+    rest = F.when(b > 0, b * F.log(b / (others * both / corpus))).otherwise(0.0)
+    keyness = 2 * (a * F.log(a / (here * both / corpus)) + rest)
+    typical = rows.where((others > 0) & (a / here > b / others)).select("decade", "word", keyness.alias("keyness"))
     order = [F.round("keyness", 3).desc(), F.col("word").asc()]
     return top_k(typical, "decade", order, k, bucket_by=("word",)).select("decade", "word", "pos", "keyness")
 
