@@ -55,6 +55,20 @@ def test_adjacent_words_of_documents(spark):
     assert sorted(map(tuple, rows)) == [(1990, "apple", "red", 1), (1990, "red", "apple", 2), (2000, "green", "pear", 1)]
 
 
+def test_collocations_marked_in_documents(spark):
+    texts = [(1, 1994, "aa bb cc dd"), (1, 1994, "aa\n\tbb  bb cc"), (2, 2001, "aa bb"), (3, 1999, None), (4, 1990, ""),
+             (5, 1991, " bb cc \r\n"), (5, 1991, " bb cc \r\n"), (None, 1990, "xx aa bb"), (6, 1990, "aa bb aa bb cc dd ee")]
+    docs = spark.createDataFrame(texts, "doc_id BIGINT, year INT, text STRING").withColumn("decade", F.lit("clashes"))
+    pairs = spark.createDataFrame([(1990, "aa", "bb", 5), (1990, "bb", "cc", 5), (1990, "cc", "dd", 2)],
+                                  "decade INT, w1 STRING, w2 STRING, c12 BIGINT")
+    expected = [(1, "aa_bb cc_dd", 2), (1, "aa_bb  bb_cc", 2), (2, "aa bb", 0), (3, None, 0), (4, "", 0), (5, " bb_cc \r\n", 1),
+                (5, " bb_cc \r\n", 1), (None, "xx aa_bb", 1), (6, "aa_bb aa_bb cc_dd ee", 3)]
+    for hot_rows in (1, 1000):  # with frequent pairs spread over tasks, and without
+        rows = running_text.mark_collocations(docs, pairs, hot_rows).collect()
+        assert sorted(map(tuple, rows), key=repr) == sorted(expected, key=repr)
+    assert running_text.mark_collocations(docs.where("false"), pairs).count() == 0
+
+
 def test_profiles_of_neighbouring_decades(spark):
     colls = spark.createDataFrame(
         [(1990, "aa", "bb", 0.6), (1990, "cc", "aa", 0.8), (2000, "aa", "bb", 0.5), (2000, "dd", "cc", 0.7),
