@@ -90,7 +90,8 @@ def search(rows: DataFrame, is_query: Column, k: int = 20, scale: int = 64, vec_
     that are null or hold a null or non-finite component, take no part. A repeated candidate is
     found once for each row; of queries with the same id the smallest vector is asked.
 
-    A pass holds at most about ``queries_per_pass`` queries in each task and reads all rows.
+    A pass holds at most about ``queries_per_pass`` queries, on the driver and in each task, and
+    reads all rows. The best rows of a pass are saved before the queries of the next are fetched.
     """
     rows = (rows.where(F.col(vec_id).isNotNull()).withColumn("is_query", is_query)
             .select(F.col(vec_id).alias("vec_id"), quantised(vector, scale).alias("vector"), "is_query")
@@ -101,9 +102,9 @@ def search(rows: DataFrame, is_query: Column, k: int = 20, scale: int = 64, vec_
     def one_pass(number: int) -> DataFrame:
         mine = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number)
         asked = [(r.vec_id, r.vector) for r in mine.collect()]  # bounded by queries_per_pass
-        return rows.select("vec_id", "vector").mapInArrow(_search(asked, k), "query_id long, vec_id long, score long")
+        found = rows.select("vec_id", "vector").mapInArrow(_search(asked, k), "query_id long, vec_id long, score long")
+        return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score").checkpoint())
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = reduce(DataFrame.unionAll, map(one_pass, range(passes)))
-    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return reduce(DataFrame.unionAll, map(one_pass, range(passes)))

@@ -7,6 +7,7 @@ environment variable ``TOKENIZER_DIR`` names, and the key of surrogates is ``SUR
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ def tokenizer_file(name: str) -> str:
 
 
 def surrogate_key() -> str:
-    """The secret that surrogates depend on; the fallback suits trials only."""
-    return os.environ.get("SURROGATE_KEY", "trial key, not secret")
+    """The secret that surrogates depend on; without one, a random key that only this run knows."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents as Arrow sequence files and reads each one back: position, length, checksum."""
     folder = new_run_folder(spark, "sequences")
-    folder = folder if ":" in folder else f"file://{folder}"
     token_files.write_sequences(read(spark, data_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
     return token_files.read_documents(spark, folder)
 

@@ -16,6 +16,7 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,10 @@ TITLES = {
     "f": "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Señorita Doña Signora госпожа г-жа Κυρία גברת",
     "x": "Dr Prof Mx",
 }
-_GENDER = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
+# What people say before their own name.
+INTRODUCTIONS = ("my name is", "My name is", "Mein Name ist", "mein Name ist", "Je m'appelle", "je m'appelle", "Me llamo", "me llamo",
+                 "Mi chiamo", "mi chiamo", "Меня зовут", "меня зовут")
+_GENDER = dict.fromkeys(INTRODUCTIONS, "x") | {title: gender for gender, titles in TITLES.items() for title in titles.split()}
 
 # Syllables of surrogate names, and the endings of given names, by script.
 SYLLABLES = {
@@ -48,6 +52,9 @@ ENDINGS = {
     "HEBREW": {"m": "ן", "f": "ית", "x": "ל"},
 }
 
+# Endings of family names that tell the gender: a man's and a woman's.
+FAMILY_ENDINGS = (("ов", "ова"), ("ев", "ева"), ("ёв", "ёва"), ("ин", "ина"), ("ский", "ская"), ("ov", "ova"), ("ev", "eva"), ("ský", "ská"))
+
 _NAME = r"[^\W\d_]+(?:['’-][^\W\d_]+)*"
 _TITLED = re.compile(rf"(?<!\w)({'|'.join(sorted(map(re.escape, _GENDER), key=len, reverse=True))})\.? ({_NAME})(?: ({_NAME}))?(?!\w)")
 
@@ -62,6 +69,7 @@ _SSN = re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")
 _PHONE = re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?![\w-])")
 
 _PRIVATE = ipaddress.ip_network("10.0.0.0/8")
+_DOCUMENTATION = ipaddress.ip_network("2001:db8::/32")  # for examples only
 _UNUSED = ipaddress.ip_network("240.0.0.0/4")  # addresses that no host has
 
 Span = tuple[int, int, str, str]
@@ -73,7 +81,7 @@ def _is_phone(text: str) -> bool:
 
 
 def _names(text: str) -> Iterator[Span]:
-    """Names after a title, and the same words wherever else they stand in the text."""
+    """Names after a title or an introduction, and the same words wherever else they stand in the text."""
     kinds: dict[str, str] = {}
     for m in _TITLED.finditer(text):
         gender, first, second = _GENDER[m[1]], m[2], m[3]
@@ -171,22 +179,42 @@ def _name(text: str, kind: str, numbers: _Stream, attempt: int) -> str:
     return new.upper() if text.isupper() and len(text) > 1 else new.capitalize()
 
 
+def _family_name(key: bytes, value: str, attempt: int) -> str:
+    """Another family name; those of a man and a woman of one family differ only in their endings."""
+    for endings in FAMILY_ENDINGS:
+        for ending in endings:
+            stem = value[:-len(ending)]
+            if stem and value.lower().endswith(ending):
+                new = _name(value, "family", _Stream(key, "family", stem, endings[0], str(attempt)), attempt)
+                return new + (ending.upper() if value.isupper() else ending)
+    return _name(value, "family", _Stream(key, "family", value, str(attempt)), attempt)
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The replacement of a value; each attempt gives another one."""
+    """The replacement of a value; each attempt gives another one.
+
+    From the eighth attempt on, values of a form that has few others grow longer; an address then
+    comes from a far larger range.
+    """
     numbers = _Stream(key, kind, value, str(attempt))
     if kind == "email":
         local, _, domain = value.partition("@")
         host = _same_classes(domain.rpartition(".")[0].replace(".", "-"), _Stream(key, "domain", domain.lower()))
         return f"{_same_classes(local, numbers)}{numbers.below(10 ** attempt) if attempt else ''}@{host}.example"
+    if kind == "ip" and attempt >= 16:
+        return str(_DOCUMENTATION[numbers.below(_DOCUMENTATION.num_addresses)])
     if kind == "ip":
         net = _PRIVATE if ipaddress.ip_address(value).is_private and attempt < 8 else _UNUSED
         return str(net[numbers.below(net.num_addresses)])
     if kind == "card":
         return _card(value, numbers)
+    if kind == "family":
+        return _family_name(key, value, attempt)
+    value += "0" * (attempt // 8) if not kind.startswith("given") else ""
     if kind == "phone" and value[0] == "+":
         country = re.match(r"\+\d{1,3}", value)[0]
         return country + _same_classes(value[len(country):], numbers)
-    if kind.startswith(("given", "family")):
+    if kind.startswith("given"):
         return _name(value, kind, numbers, attempt)
     return _same_classes(value, numbers)
 
@@ -197,15 +225,16 @@ def _derived(entities: DataFrame, key: bytes) -> DataFrame:
     return entities.withColumn("surrogate", derive("kind", "value", "attempt"))
 
 
-def settle_collisions(entities: DataFrame, key: bytes, max_attempts: int = 40) -> DataFrame:
+def settle_collisions(entities: DataFrame, key: bytes) -> DataFrame:
     """Rows of distinct ``kind`` and ``value`` whose first surrogate was taken, with their ``attempt``.
 
     A surrogate is taken if it equals a value found in the documents or the surrogate of a smaller
-    value. Each round derives new ones for the losers and checks them against all others.
+    value. Each round derives new ones for the losers and checks them against all others. Later
+    attempts have ever more values to choose from, so the rounds end.
     """
     current = _derived(entities.withColumn("attempt", F.lit(0)), key).checkpoint()
     originals = entities.select(F.col("value").alias("surrogate")).distinct()
-    for attempt in range(1, max_attempts):
+    for attempt in count(1):
         # Settled rows go first, so that a surrogate once given is kept.
         holder = current.groupBy("surrogate").agg(F.min(F.struct("attempt", "kind", "value")).alias("holder"), F.count("*").alias("rows"))
         shared = (current.join(holder.where("rows > 1"), "surrogate")
@@ -215,7 +244,6 @@ def settle_collisions(entities: DataFrame, key: bytes, max_attempts: int = 40) -
             return current.where("attempt > 0").select("kind", "value", "attempt")
         again = _derived(losers.withColumn("attempt", F.lit(attempt)), key)
         current = current.join(losers, ["kind", "value"], "left_anti").unionByName(again).checkpoint()
-    raise RuntimeError(f"surrogates still collide after {max_attempts} attempts")
 
 
 def _with_surrogates(docs: DataFrame, key: str) -> DataFrame:
@@ -227,13 +255,13 @@ def _with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
     def replace():
         def one(row: dict) -> tuple[str | None, list[tuple[str, int]]]:
-            text, parts, upto, count = row["text"], [], 0, Counter()
+            text, parts, upto, kinds = row["text"], [], 0, Counter()
             attempts = {(a["kind"], a["value"]): a["attempt"] for a in row["attempts"] or ()}
             for start, end, kind, value in find_personal(text):
                 parts += [text[upto:start], surrogate(secret, kind, value, attempts.get((kind, value), 0))]
                 upto = end
-                count[kind] += 1
-            return "".join([*parts, text[upto:]]) if parts else text, list(count.items())
+                kinds[kind] += 1
+            return "".join([*parts, text[upto:]]) if parts else text, list(kinds.items())
 
         return one
 
@@ -257,8 +285,8 @@ def replace_personal(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id``, the ``text`` with surrogates, and ``replaced``: how many entities of each kind.
 
     Entities are e-mail and IP addresses, card, social-security and telephone numbers, secrets
-    (access keys, passwords, tokens), and names after a title with their other mentions in the
-    text. Everything else stays as it is; null and empty texts do, and repeated rows. ``key`` is
+    (access keys, passwords, tokens), and names after a title or an introduction with their other
+    mentions in the text. Everything else stays as it is; null and empty texts do, and repeated rows. ``key`` is
     a secret: the same key gives the same surrogates, another key others. Surrogates are distinct
     over the whole table given.
     """

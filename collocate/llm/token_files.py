@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from collocate.llm.texts import WordEncoder, row_slices, tokenizer
+from collocate.sources.paths import qualified
 
 SEQUENCE = 2_048
 END_ID = 0
@@ -60,6 +61,14 @@ def _encoder(tokenizer_file: str) -> WordEncoder:
     return encoder
 
 
+def arrow_uri(path: str) -> str:
+    """A path with a scheme, as Spark names it, in the form that Arrow's file systems take."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return "file:///" + rest.lstrip("/")
+    return f"s3:{rest}" if scheme in ("s3a", "s3n") else path
+
+
 class _SequenceWriter:
     """Writes a stream of ids as batches of fixed-size lists."""
 
@@ -133,14 +142,16 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, length: i
     in order of ``doc_id``, null first, and repeated ids are ordered by a hash of their text.
     Null and empty texts have only the end id. An empty table gives an empty index.
 
-    ``folder`` is a new path on storage that all executors reach. A task that runs again writes
+    ``folder`` is a new path on storage that all executors reach; without a scheme it lies on
+    Spark's default file system. A task that runs again writes
     a new file; the index names only files of tasks that succeeded.
     """
     spark = docs.sparkSession
+    files = arrow_uri(qualified(spark, folder))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = _encoder(tokenizer_file), TaskContext.get().partitionId()
-        path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
+        path = f"{files}/part-{part:06d}-{uuid.uuid4().hex}.arrow"
         writer, at = None, 0
         for batch in row_slices(batches):
             ids, n = encoder.encode(batch.column("text").to_pylist()), batch.num_rows

@@ -45,6 +45,33 @@ def test_spliced_counts_equal_whole_texts(chunk, overlap):
         assert token_counts.count_spliced(whole, text, chunk, overlap) == len(whole.encode(text, add_special_tokens=False).ids)
 
 
+class CountingEncoder:
+    """Encodes like the library and counts the characters that it is given."""
+
+    def __init__(self, whole):
+        self.whole, self.characters = whole, 0
+
+    def encode(self, text, **options):
+        self.characters += len(text)
+        return self.whole.encode(text, **options)
+
+
+@pytest.mark.parametrize("parts", [["word", "\n"], ["漢字", "仮名", "。", "、"], ["ab", "'s", "'", "!", "é", "İ", "7"],
+                                   ["x", "<|endoftext|>", "|", ">", "<", "e", "\u0301", "\u0323"]])
+def test_texts_without_spaces_are_spliced_in_linear_time(parts):
+    """Invented texts of 40,000 pieces: every character is encoded about once."""
+    whole = Tokenizer.from_file(file("word_bpe_49k.json"))
+    text, encoder = "".join(random.Random(3).choices(parts, k=40_000)), CountingEncoder(whole)
+    assert token_counts.count_spliced(encoder, text, 2_000, 200) == len(whole.encode(text, add_special_tokens=False).ids)
+    assert encoder.characters < 1.3 * len(text)
+
+
+def test_file_paths_as_arrow_takes_them():
+    assert token_files.arrow_uri("file:/data/run") == token_files.arrow_uri("file:///data/run") == "file:///data/run"
+    assert token_files.arrow_uri("s3a://bucket/run") == "s3://bucket/run"
+    assert token_files.arrow_uri("hdfs://host:8020/run") == "hdfs://host:8020/run"
+
+
 def test_ids_equal_those_of_the_rank_file(spark):
     path = file("byte_bpe_50k.tiktoken")
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
@@ -61,8 +88,8 @@ def test_ids_equal_those_of_the_rank_file(spark):
 def test_sequence_files_hold_every_document_in_order(spark, out_dir):
     library = Tokenizer.from_file(file("byte_bpe_50k.json"))
     texts = TEXTS + random_texts(200, 60)
-    token_files.write_sequences(documents(spark, texts).repartition(5), f"file://{out_dir}", file("byte_bpe_50k.json"), length=64)
-    start, rows = 0, token_files.read_documents(spark, f"file://{out_dir}").orderBy("doc_id").collect()
+    token_files.write_sequences(documents(spark, texts).repartition(5), out_dir, file("byte_bpe_50k.json"), length=64)
+    start, rows = 0, token_files.read_documents(spark, out_dir).orderBy("doc_id").collect()
     assert [r.doc_id for r in rows] == list(range(len(texts)))
     for r in rows:
         ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [0]
