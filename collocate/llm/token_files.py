@@ -57,7 +57,7 @@ def _encoder(tokenizer_file: str) -> WordEncoder:
         ids, sizes = zip(*found)
         return np.concatenate(ids), np.concatenate(sizes)
 
-    encoder = WordEncoder(encode_each, kind, encode_later)
+    encoder = WordEncoder(encode_each, kind, encode_later, limit=8_000_000)
     return encoder
 
 
