@@ -1,53 +1,111 @@
 """Change feed of the report: the pairs that become or stop being collocations with each day's loads.
 
-A day's report covers every record loaded up to that day, so each load changes the totals and with
-them every score of its decade. A decade without new records keeps its report, hence only the
-``(day, decade)`` combinations with new records are scored, all in one run of the job. Its rows are
-the pairs of a decade times the days that added to it, which is what the feed has to compare.
+A day's report covers every record loaded up to that day. New records change the totals of their
+decade and with them all its scores, while other decades keep their report. The feed therefore
+scores, for each day, the decades that the day added to, and compares the result with the pairs
+listed before. It stores what a day adds and what it changes, never a day's whole report.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from collocate.functions import scores as S
-from collocate.operators.joins import checked_broadcast
-from collocate.plans.job import CollocationJob
-from collocate.sources import staging
+from collocate.operators import counts, scoring
+from collocate.operators.joins import checked_broadcast, join_group_totals
+from collocate.sources import paths, staging
 
 PAIR = ("decade", "w1", "w2")
+COUNTS_SCHEMA = T.StructType([
+    T.StructField("day", T.LongType()), T.StructField("decade", T.IntegerType()),
+    T.StructField("w1", T.StringType()), T.StructField("w2", T.StringType()),
+    T.StructField("match_count", T.LongType()),
+])
+CHANGES_SCHEMA = T.StructType([
+    T.StructField("load_day", T.DateType()), T.StructField("decade", T.IntegerType()),
+    T.StructField("w1", T.StringType()), T.StructField("w2", T.StringType()),
+    T.StructField("change", T.StringType()), T.StructField("npmi", T.DoubleType()),
+])
 
 
-def counts_per_report(records: DataFrame) -> DataFrame:
-    """``report (decade, day), w1, w2, match_count``: each pair's count up to the day of each report.
+class ReportFeed:
+    """A stored change feed under ``root``, extended by ``load`` and then ``update``.
 
-    ``records`` holds ``day, decade, w1, w2, match_count``. A pair's count holds from one of its
-    days until its next, so it is repeated for the decade's reports in between. Windows hold the
-    days of one pair.
+    ``counts`` holds the pair counts that each day added, one folder for each call of ``load``;
+    ``changes`` has one folder for each day. Folders count once their write has committed, so an
+    ``update`` that was stopped goes on with the first day it has not finished.
     """
-    daily = records.groupBy(*PAIR, "day").agg(F.sum("match_count").alias("added"))
-    reports, _ = checked_broadcast(daily.groupBy("decade").agg(F.collect_set("day").alias("days")))
-    by_day = Window.partitionBy(*PAIR).orderBy("day")
-    held = daily.select(*PAIR, "day", F.sum("added").over(by_day).alias("match_count"),
-                        F.lead("day").over(by_day).alias("until"))
-    until = F.coalesce(F.col("until"), F.lit(2 ** 62))
-    days = F.filter("days", lambda d: (d >= F.col("day")) & (d < until))
-    return held.join(reports, "decade").select("decade", "w1", "w2", "match_count", F.explode(days).alias("day")) \
-        .select(F.struct("decade", "day").alias("report"), "w1", "w2", "match_count")
 
+    def __init__(self, spark: SparkSession, root: str, min_npmi: float = 0.5, min_rel_npmi: float = 0.2):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.min_npmi, self.min_rel_npmi = min_npmi, min_rel_npmi
 
-def report_changes(records: DataFrame, out_dir: str) -> DataFrame:
-    """``load_day, decade, w1, w2, change, npmi`` of kept load records, each counted on its first day.
+    def _complete(self, part: str) -> list[str]:
+        folders = [f"{self.root}/{part}/{n}" for n in paths.list_names(self.spark, f"{self.root}/{part}")]
+        return [f for f in folders if paths.is_complete(self.spark, f)]
 
-    ``change`` is 'added' for a pair that is in the day's report but not in the one before, and
-    'removed' for the reverse; ``npmi`` is its score that day. Step tables go to ``out_dir``.
-    """
-    records = staging.stage(records.select("day", *PAIR, "match_count"), f"{out_dir}/records")
-    job = CollocationJob(counts_per_report(records), f"{out_dir}/reports", period="report")
-    listed = F.coalesce(S.is_collocation(job.min_npmi, job.min_rel_npmi), F.lit(False))
-    scores = job.scores().select("report.decade", "report.day", "w1", "w2", "npmi", listed.alias("listed"))
-    before = F.lag("listed", 1, False).over(Window.partitionBy(*PAIR).orderBy("day"))
-    return scores.withColumn("before", before).where(F.col("listed") != F.col("before")).select(
-        F.date_from_unix_date(F.col("day").cast("int")).alias("load_day"), *PAIR,
-        F.when(F.col("listed"), "added").otherwise("removed").alias("change"), "npmi")
+    def _read(self, part: str, schema: T.StructType) -> DataFrame:
+        found = self._complete(part)
+        return self.spark.read.schema(schema).parquet(*found) if found else self.spark.createDataFrame([], schema)
+
+    def changes(self) -> DataFrame:
+        """``load_day, decade, w1, w2, change, npmi`` of all days so far.
+
+        ``change`` is 'added' for a pair that is in the day's report but not in the one before, and
+        'removed' for the reverse; ``npmi`` is its score that day.
+        """
+        return self._read("changes", CHANGES_SCHEMA)
+
+    def load(self, records: DataFrame) -> None:
+        """Add kept records ``day, decade, w1, w2, match_count`` of days after all those loaded before."""
+        daily = records.groupBy("day", *PAIR).agg(F.sum("match_count").alias("match_count"))
+        last = self._read("counts", COUNTS_SCHEMA).agg(F.max("day")).first()[0]
+        if last is not None and not records.where(F.col("day") <= last).isEmpty():
+            raise ValueError(f"days up to {last} are in the feed already")
+        # In order of days, so that a reader can skip the row groups of later ones.
+        daily = daily.select(*COUNTS_SCHEMA.names).repartitionByRange("day", F.xxhash64("w1", "w2")).sortWithinPartitions("day")
+        staging.save_table(daily, staging.free_attempt(self.spark, f"{self.root}/counts/part"))
+
+    def update(self) -> None:
+        """Work out the changes of every loaded day that has none yet, one day after another."""
+        done = {f.rsplit("/", 1)[1].split(".")[0] for f in self._complete("changes")}
+        added = self._read("counts", COUNTS_SCHEMA)
+        for (day,) in added.select("day").distinct().orderBy("day").collect():  # one number for each day
+            if str(day) not in done:
+                self._update_day(added.where(F.col("day") <= day), day)
+
+    def _update_day(self, added: DataFrame, day: int) -> None:
+        decades, few = checked_broadcast(added.where(F.col("day") == day).select("decade").distinct())
+
+        def per_decade(table: DataFrame) -> DataFrame:
+            return F.broadcast(table) if few else table
+
+        pairs = counts.pair_counts(added.join(decades, "decade", "left_semi")).persist()
+        firsts = counts.first_word_counts(pairs, with_rows=True)
+        stats = join_group_totals(pairs, firsts, ["decade", "w1"])
+        stats = join_group_totals(stats, counts.second_word_counts(pairs, with_rows=True), ["decade", "w2"])
+        stats = stats.join(per_decade(firsts.groupBy("decade").agg(F.sum("c1").alias("n"))), "decade")
+        scored = scoring.npmi_scores(stats).select(*PAIR, "npmi").persist()
+        sums = per_decade(scoring.decade_npmi_sum(scored))
+        now = scoring.relative_npmi(scoring.attach_npmi_sum(scored, sums))
+        listed = F.coalesce(S.is_collocation(self.min_npmi, self.min_rel_npmi), F.lit(False))
+
+        before = self.changes().groupBy(*PAIR).agg(F.max_by("change", "load_day").alias("last")).where("last = 'added'")
+        changed = now.withColumn("listed", listed).join(before, list(PAIR), "left") \
+            .where(F.col("listed") != F.col("last").isNotNull())
+        changed = changed.select(
+            F.date_from_unix_date(F.lit(day).cast("int")).alias("load_day"), *PAIR,
+            F.when(F.col("listed"), "added").otherwise("removed").alias("change"), "npmi")
+        staging.save_table(changed, staging.free_attempt(self.spark, f"{self.root}/changes/{day}"))
+        scored.unpersist()
+        pairs.unpersist()
+
+
+def report_changes(records: DataFrame, out_dir: str) -> DataFrame:
+    """The feed of all days of ``records``, stored under ``out_dir``; see ``ReportFeed``."""
+    feed = ReportFeed(records.sparkSession, out_dir)
+    feed.load(records)
+    feed.update()
+    return feed.changes()

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from collocate.operators import cleaning, profiles, running_text
-from collocate.plans.changes import report_changes
+from collocate.plans.changes import ReportFeed, report_changes
 from collocate.plans.job import CollocationJob
 from collocate.sources import report, staging
 from collocate.sources.tables import read_text_lines
@@ -31,11 +32,14 @@ def test_report_lines_may_end_in_a_tab(spark, out_dir):
     assert [tuple(r) for r in rows] == [(1990, "aa", "bb", 0.75, 1), (1990, "cc", "dd", 0.0005, 2)]
 
 
+DAILY_RECORDS = [(1, 1990, "aa", "bb", 5), (1, 1990, "aa", "cc", 1), (1, 1990, "dd", "cc", 9), (1, 1980, "xx", "yy", 2),
+                 (2, 1990, "aa", "cc", 40), (2, 1990, "dd", "bb", 30), (3, 1980, "zz", "ww", 4), (3, 1980, "vv", "ww", 1),
+                 (4, 1990, "aa", "bb", 400), (4, 1990, "ee", "ff", 1)]
+DAILY_SCHEMA = "day BIGINT, decade INT, w1 STRING, w2 STRING, match_count BIGINT"
+
+
 def test_changes_equal_the_difference_of_daily_reports(spark, out_dir):
-    records = [(1, 1990, "aa", "bb", 5), (1, 1990, "aa", "cc", 1), (1, 1990, "dd", "cc", 9), (1, 1980, "xx", "yy", 2),
-               (2, 1990, "aa", "cc", 40), (2, 1990, "dd", "bb", 30), (3, 1980, "zz", "ww", 4), (3, 1980, "vv", "ww", 1),
-               (4, 1990, "aa", "bb", 400), (4, 1990, "ee", "ff", 1)]
-    table = spark.createDataFrame(records, "day BIGINT, decade INT, w1 STRING, w2 STRING, match_count BIGINT")
+    table = spark.createDataFrame(DAILY_RECORDS, DAILY_SCHEMA)
     expected, before = set(), set()
     for day in (1, 2, 3, 4):
         job = CollocationJob(table.where(F.col("day") <= day).drop("day"), f"{out_dir}-{day}")
@@ -47,6 +51,38 @@ def test_changes_equal_the_difference_of_daily_reports(spark, out_dir):
     assert len(got) == len(expected) and {"added", "removed"} == {r.change for r in got}
 
 
+def test_feed_grows_by_days_and_continues_after_a_stop(spark, out_dir, monkeypatch):
+    table = spark.createDataFrame(DAILY_RECORDS + DAILY_RECORDS[-1:], DAILY_SCHEMA)
+    whole = sorted(map(str, report_changes(table, f"{out_dir}-whole").collect()))
+    feed = ReportFeed(spark, out_dir)
+    assert feed.changes().count() == 0
+    feed.load(table.where("day <= 2"))
+    feed.update()
+    feed.load(table.where("day > 2"))
+    with pytest.raises(ValueError):
+        feed.load(table.where("day = 3"))
+
+    def stop(added, day, update=feed._update_day):
+        if day == 4:
+            raise InterruptedError
+        update(added, day)
+
+    monkeypatch.setattr(feed, "_update_day", stop)
+    with pytest.raises(InterruptedError):
+        feed.update()
+    again = ReportFeed(spark, out_dir)
+    again.update()
+    again.update()
+    assert sorted(map(str, again.changes().collect())) == whole
+    # What is stored grows with the records and the changes, not with pairs times days.
+    stored = spark.read.option("recursiveFileLookup", True).parquet(f"{out_dir}/counts").count()
+    assert stored == len(DAILY_RECORDS)
+
+
+def test_feed_without_records(spark, out_dir):
+    assert report_changes(spark.createDataFrame([], DAILY_SCHEMA), out_dir).count() == 0
+
+
 def test_adjacent_words_of_documents(spark):
     docs = spark.createDataFrame([(1994, " red\tapple\n\nred  apple the tree"), (1994, None), (2001, "alone"), (2001, ""),
                                   (2001, "green pear")], "year INT, text STRING")
