@@ -8,7 +8,6 @@ pattern, its bucket holds the candidates, and the whole wording is compared.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from collocate.llm.id_filter import mark_likely
 from collocate.llm.texts import map_texts, packed, words
 
 WINDOW = 13
@@ -93,18 +93,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] =
     no spans; an item without words matches nothing, and a null item id is not listed although
     its words count. Repeated documents give repeated rows, repeated items one id.
 
-    Items go to the tasks in blocks of at most about ``item_bytes`` each, one pass over the
-    documents for each block; the passes are then merged by document and text.
+    Items go to the tasks in blocks of at most about ``item_bytes`` each, and every block needs a
+    pass over the documents. With several, each saves what it found before the items of the next
+    are fetched; documents without passages are not moved when the results are put together.
     """
     benchmark = benchmark.select("item_id", "text")
     fields = T.StructType.fromDDL("n_words long, spans array<struct<start:int,end:int>>")
     fields = fields.add("items", T.ArrayType(benchmark.schema["item_id"].dataType))
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // item_bytes + 1
-    if blocks > 1:
-        fields = fields.add("text_digest", T.BinaryType())
 
-    def one_pass(block: int) -> DataFrame:
+    def search(block: int, keep: tuple[str, ...]) -> DataFrame:
         mine = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         items = [tuple(r) for r in mine.distinct().collect()]  # bounded by item_bytes
 
@@ -115,28 +114,33 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] =
                 found = words(text)
                 hits = [hit for table in tables for hit in table.find(found)]
                 ids = set().union(*(h[2] for h in hits)) - {None}
-                result = len(found), _merged([h[:2] for h in hits]), list(ids)
-                return result if blocks == 1 else (*result, hashlib.sha256((text or "").encode()).digest())
+                return len(found), _merged([h[:2] for h in hits]), sorted(ids)
 
             return find
 
         return map_texts(docs, make, fields, keep=keep)
 
-    found = reduce(DataFrame.unionAll, map(one_pass, range(blocks)))
     if blocks == 1:
-        return found
-    merged = found.groupBy(*keep, "n_words", "text_digest").agg(
-        F.flatten(F.collect_list("spans")).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-        F.count("*").alias("rows"))
-    copies = F.explode(F.sequence(F.lit(1), (F.col("rows") / blocks).cast("int")))
-    return (merged.withColumn("copy", copies)
-            .select(*keep, "n_words", _disjoint(F.col("spans")).alias("spans"), "items"))
+        return search(0, keep)
+    digest = F.sha2("text", 256).alias("text_digest")
+    kept = docs.select(F.struct(*keep).alias("kept"), digest, "text")
+    hits = reduce(DataFrame.unionAll, (search(b, ("text",)).where(F.size("spans") > 0).select(digest, "spans", "items").checkpoint()
+                                       for b in range(blocks)))
+    # A text has the same result in a pass wherever it stands, so a set holds one for each pass.
+    hits = hits.groupBy("text_digest").agg(F.flatten(F.collect_set("spans")).alias("spans"),
+                                           F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+    counted = map_texts(kept, lambda: lambda text: (len(words(text)),), "n_words long", keep=("kept", "text_digest"))
+    marked = mark_likely(counted, hits, "text_digest")
+    none = [F.array().cast(fields[c].dataType).alias(c) for c in ("spans", "items")]
+    clean = marked.where("NOT likely").select("row.kept.*", "row.n_words", *none)
+    likely = marked.where("likely").select("row.*").join(hits, "text_digest", "left")
+    return clean.unionAll(likely.select("kept.*", "n_words", F.coalesce(_disjoint(F.col("spans")), none[0]).alias("spans"),
+                                        F.coalesce("items", none[1]).alias("items")))
 
 
 def _disjoint(spans: Column) -> Column:
-    """The union of overlapping spans, in SQL."""
-    merge = F.udf(lambda s: _merged([tuple(x) for x in s]), "array<struct<start:int,end:int>>")
+    """The union of overlapping spans."""
+    merge = F.udf(lambda s: s and _merged([tuple(x) for x in s]), "array<struct<start:int,end:int>>", useArrow=True)
     return merge(spans)
 
 
@@ -150,6 +154,7 @@ def is_contaminated() -> Column:
     return (words_hit() > 0) & (20 * words_hit() >= F.col("n_words"))
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, item_bytes: int = ITEM_BYTES) -> DataFrame:
     """The documents that are not contaminated, with all their columns and unchanged."""
-    return find_passages(packed(docs), benchmark, keep=("document",)).where(~is_contaminated()).select("document.*")
+    found = find_passages(packed(docs), benchmark, keep=("document",), item_bytes=item_bytes)
+    return found.where(~is_contaminated()).select("document.*")

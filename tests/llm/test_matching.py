@@ -58,11 +58,12 @@ def test_texts_that_share_an_id_keep_their_own_passages(spark, item_bytes):
     assert sorted((r["items"], [tuple(s) for s in r.spans]) for r in rows) == [([1], [(0, 2)]), ([2], [(1, 3)])]
 
 
-def test_contaminated_documents_go_and_others_stay(spark):
+@pytest.mark.parametrize("item_bytes", [10**6, 30])
+def test_contaminated_documents_go_and_others_stay(spark, item_bytes):
     item = "a test question of some length that nobody should have seen before the exam was set"
     docs = odd_documents(spark)
     dirty = docs.limit(1).withColumns({"doc_id": F.lit(99).cast("long"), "text": F.lit(f"so: {item.upper()}!")})
-    kept = decontamination.remove_contaminated(docs.unionAll(dirty), spark.createDataFrame([("q", item)], "item_id string, text string"))
+    kept = decontamination.remove_contaminated(docs.unionAll(dirty), spark.createDataFrame([("q", item)], "item_id string, text string"), item_bytes)
     assert kept.columns == docs.columns and sorted(map(str, kept.collect())) == sorted(map(str, docs.collect()))
 
 
@@ -167,6 +168,34 @@ def test_licence_texts_count_to_their_end():
             assert label not in {m[0] for m in scan.find(changed)}
 
 
+@pytest.mark.parametrize("name", ["gpl-2", "gpl-3", "lgpl-2.1", "lgpl-3", "apache-2.0", "mpl-2.0"])
+def test_published_licences_match_with_and_without_their_appendix(name):
+    label = f"{name}-text"
+    text = license_templates.published_text(name)
+    scan = license_scan.LicenseScanner({label: license_templates.TEMPLATES[label]})
+    whole = words(f"Our licence: {text}")
+    assert list(scan.find(whole)) == [(label, 2, len(whole))]
+    for other in ("Street 5, Springfield", ""):  # other addresses, http instead of https
+        moved = re.sub(r"51 Franklin Street.*?USA|https?://(fsf.org/|www.apache.org/licenses/)", other, text, count=1, flags=re.S)
+        assert len(list(scan.find(words(moved)))) == 1
+    end = "END OF TERMS AND CONDITIONS"
+    if end in text:
+        terms = words(text[:text.index(end)] + end)
+        assert list(scan.find(terms)) == [(label, 0, len(terms))]
+        assert not list(scan.find(terms[:-1]))
+    for changed in (whole[:900] + [b"never"] + whole[900:], whole[:900] + whole[901:]):
+        assert not list(scan.find(changed))
+
+
+def test_creative_commons_notices():
+    scan = license_scan.LicenseScanner({k: v for k, v in license_templates.TEMPLATES.items() if k.startswith("cc-")})
+    cases = {"a taxi driver licensed under by-law 7": [], "licensed under CC BY-SA 4.0": ["cc-notice"],
+             "licensed under the Creative Commons Attribution 4.0 License": ["cc-license"],
+             "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 International Public License": ["cc-license"],
+             "the Creative Commons Attribution of a driving License": []}
+    assert {text: [m[0] for m in scan.find(words(text))] for text in cases} == cases
+
+
 def test_license_places(spark):
     texts = ["Released under the MIT License. mit license", "GNU general public license, version 3", None, "", "nothing"]
     rows = {r.doc_id: r for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
