@@ -2,8 +2,27 @@
 
 ``<<optional>> ... <<end>>`` may be absent; ``<<any N>>`` stands for up to N words of any kind.
 All other words must appear as they are; letter case, punctuation and line breaks do not count.
+Long licences are kept as they were published, in ``licenses/``; markup is added when they are read.
 """
 
+from importlib import resources
+
+
+def published_text(name: str, appendix: str | None = None, varying: dict[str, int] | None = None) -> str:
+    """The markup of a licence in ``licenses/``.
+
+    All from the wording ``appendix`` on may be absent. ``varying`` lists wordings that differ between
+    copies, such as addresses, and how many words may stand there.
+    """
+    text = resources.files(__package__).joinpath("licenses", f"{name}.txt").read_text("utf-8")
+    for wording, most in (varying or {}).items():
+        text = text.replace(wording, f" <<any {most}>> ", 1)
+    if appendix:
+        terms, found, rest = text.partition(appendix)
+        text = f"{terms}<<optional>>{found}{rest}<<end>>"
+    return text
+
+
 # Short phrases that name a licence.
 PHRASES = {
     "mit": "mit license",
@@ -40,8 +59,10 @@ TEMPLATES = {
         <<optional>>Lesser<<end>> <<optional>>Affero<<end>> General Public License as published by the Free
         Software Foundation, either version <<any 2>> of the License, or (at your option) any later version""",
     "cc-notice": """licensed under <<optional>>a<<end>> <<optional>>the<<end>>
-        <<optional>>Creative Commons<<end>> <<optional>>CC<<end>> <<optional>>Attribution<<end>> BY
-        <<optional>>NC<<end>> <<optional>>SA<<end>> <<optional>>ND<<end>>""",
+        CC BY<<optional>> NC<<end>><<optional>> SA<<end>><<optional>> ND<<end>>""",
+    "cc-license": """Creative Commons Attribution<<optional>> NonCommercial<<end>><<optional>> Non Commercial<<end>>
+        <<optional>>ShareAlike<<end>> <<optional>>Share Alike<<end>> <<optional>>NoDerivatives<<end>>
+        <<optional>>NoDerivs<<end>> <<any 2>> <<optional>>International<<end>> <<optional>>Public<<end>> License""",
     "mit-text": """Permission is hereby granted, free of charge, to any person obtaining a copy of
         <<any 6>> and associated documentation files (the "Software"), to deal in the Software without
         restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -71,4 +92,10 @@ TEMPLATES = {
         the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
         either express or implied. See the License for the specific language governing permissions and
         limitations under the License""",
+    "apache-2.0-text": published_text("apache-2.0", "APPENDIX: How to apply", {"http://www.apache.org/licenses/": 5}),
+    "gpl-2-text": published_text("gpl-2", "How to Apply These Terms", {"51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA": 12}),
+    "gpl-3-text": published_text("gpl-3", "How to Apply These Terms", {"https://fsf.org/": 3}),
+    "lgpl-2.1-text": published_text("lgpl-2.1", "How to Apply These Terms", {"51 Franklin Street, Fifth Floor, Boston, MA  02110-1301  USA": 12}),
+    "lgpl-3-text": published_text("lgpl-3", varying={"https://fsf.org/": 3}),
+    "mpl-2.0-text": published_text("mpl-2.0", "Exhibit A - Source Code"),
 }
