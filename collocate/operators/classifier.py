@@ -16,6 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,21 +44,32 @@ def pair_features(scores: DataFrame) -> DataFrame:
     return agg.select("w1", "w2", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
 
 
-def _auc(df: DataFrame, score: str) -> float | None:
-    if df.select("label").distinct().count() < 2:
-        return None
+def _auc(df: DataFrame, score: str) -> float:
     ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="label", metricName="areaUnderROC")
     return ev.evaluate(df)
 
 
+def probability_model(features: list[str], least_slope: float | None = None) -> Pipeline:
+    """A logistic regression on the standardized features.
+
+    With ``least_slope`` every coefficient is at least that, so the probability rises with each feature.
+    """
+    regression = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, maxIter=100)
+    if least_slope is not None:
+        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [least_slope] * len(features)))
+    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="raw"),
+                            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True), regression])
+
+
 def collocation_probabilities(scores: DataFrame, judged: DataFrame) -> DataFrame:
     """``w1, w2, probability`` for every scored pair, trained on judged pairs outside the holdout.
 
     ``judged`` holds ``w1, w2, label``. Features for training are built from the scores of the
     judged pairs alone and kept in memory while the model is fitted; those of all pairs are
-    aggregated once, to be scored. When the training pairs lack one of the labels, or the
-    model ranks the training pairs worse than the best NPMI alone, the probability is the best
-    NPMI mapped linearly onto [0, 1], which ranks pairs exactly as the best NPMI does.
+    aggregated once, to be scored. When the model ranks the training pairs worse than the best NPMI
+    alone, the probability is learned from that feature only and ranks pairs as it does. When the
+    training pairs lack one of the labels, nothing can be learned, and the best NPMI is mapped
+    linearly onto [0, 1].
     """
     small, ok = checked_broadcast(judged.select("w1", "w2", "label"))
     small = small.where(~holdout())
@@ -65,21 +77,13 @@ def collocation_probabilities(scores: DataFrame, judged: DataFrame) -> DataFrame
     train = pair_features(scores.join(small, ["w1", "w2"], "left_semi")).join(small, ["w1", "w2"]) \
         .withColumn("label", F.col("label").cast("double")).persist()
     features = pair_features(scores)
-    baseline = features.select("w1", "w2", F.least(F.greatest((F.col("best_npmi") + 1) / 2, F.lit(0.0)),
-                                                   F.lit(1.0)).alias("probability"))
     if train.select("label").distinct().count() < 2:
         train.unpersist()
-        return baseline
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, maxIter=100),
-    ])
-    model = pipeline.fit(train)
-    trained = model.transform(train).withColumn("p", vector_to_array("probability")[1])
-    model_auc = _auc(trained, "p")
-    base_auc = _auc(train, "best_npmi")
+        halfway = F.least(F.greatest((F.col("best_npmi") + 1) / 2, F.lit(0.0)), F.lit(1.0))
+        return features.select("w1", "w2", halfway.alias("probability"))
+    model = probability_model(FEATURES).fit(train)
+    model_auc = _auc(model.transform(train).withColumn("p", vector_to_array("probability")[1]), "p")
+    if model_auc < _auc(train, "best_npmi"):
+        model = probability_model(["best_npmi"], least_slope=0.01).fit(train)
     train.unpersist()
-    if model_auc is None or (base_auc is not None and model_auc < base_auc):
-        return baseline
     return model.transform(features).select("w1", "w2", vector_to_array("probability")[1].alias("probability"))

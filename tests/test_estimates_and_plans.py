@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from collocate.operators import approx, vocabulary
+from collocate.operators.classifier import probability_model
 from collocate.operators.cleaning import kept_bigrams
 from collocate.queries import analysis, judgments, scores
 from collocate.queries.common import corpus_job
@@ -63,6 +64,17 @@ def test_classifier_ranks_at_least_as_well_as_npmi(spark, data_dir):
         assert model >= base - 0.05
 
 
+def test_probability_of_one_feature_is_a_share_and_always_rises(spark):
+    """Of the invented pairs scored 0.9, nine in ten are collocations, and one in ten of those scored 0.1."""
+    pairs = [(s, float((i % 10 < 9) == (s > 0.5))) for s in (0.1, 0.9) for i in range(200)]
+    upside_down = [(s, 1 - label) for s, label in pairs]
+    for rows, low, high in ((pairs, 0.1, 0.9), (upside_down, 0.5, 0.5)):
+        table = spark.createDataFrame(rows, "best_npmi DOUBLE, label DOUBLE")
+        found = probability_model(["best_npmi"], least_slope=0.01).fit(table).transform(table)
+        got = {r.best_npmi: r.probability[1] for r in found.collect()}
+        assert got[0.1] < got[0.9] and abs(got[0.1] - low) < 0.08 and abs(got[0.9] - high) < 0.08
+
+
 def test_job_plan_has_no_python_and_no_single_partition_exchange(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     job = corpus_job(spark, folder, "eng")
