@@ -51,6 +51,21 @@ SELECT v AS word, vn AS occurrences, u AS correction, un AS correction_occurrenc
   SELECT *, row_number() OVER (PARTITION BY v ORDER BY un DESC, u) AS k FROM near WHERE un >= 100 * vn AND lower(u) <> lower(v))
 WHERE k = 1"""
 
+PHRASE_VARIANTS_PER_DECADE_SQL = f"""
+WITH {ENG},
+s AS (SELECT decade, w1, w2, npmi, 1 AS place, w1 AS v, w2 AS other FROM colls UNION ALL SELECT decade, w1, w2, npmi, 2, w2, w1 FROM colls),
+g AS (SELECT *, substring(v, 1, i) AS l, substring(v, i + 2) AS r FROM (SELECT *, unnest(range(0, length(v))) AS i FROM s)),
+near AS (SELECT a.decade, a.w1, a.w2, a.npmi, b.w1 AS p1, b.w2 AS p2, b.npmi AS p FROM g a JOIN g b
+           ON b.decade = a.decade - 10 AND a.place = b.place AND a.other = b.other AND a.l = b.l AND a.r = b.r AND a.v <> b.v
+         UNION SELECT a.decade, a.w1, a.w2, a.npmi, b.w1, b.w2, b.npmi FROM g a JOIN s b
+           ON b.decade = a.decade - 10 AND a.place = b.place AND a.other = b.other AND b.v = a.l || a.r
+         UNION SELECT a.decade, a.w1, a.w2, a.npmi, b.w1, b.w2, b.npmi FROM s a JOIN g b
+           ON b.decade = a.decade - 10 AND a.place = b.place AND a.other = b.other AND a.v = b.l || b.r)
+SELECT decade, w1, w2, npmi, p1 AS earlier_w1, p2 AS earlier_w2, p AS earlier_npmi FROM (
+  SELECT *, row_number() OVER (PARTITION BY decade, w1, w2 ORDER BY round(p, 9) DESC, p1, p2) AS k FROM near n
+  WHERE NOT EXISTS (SELECT 1 FROM colls q WHERE q.decade = n.decade - 10 AND q.w1 = n.w1 AND q.w2 = n.w2))
+WHERE k = 1"""
+
 RECONCILE_CORPUS_WITH_LOADS_SQL = f"""
 WITH c AS (SELECT rtrim(ngram, ' ') AS ngram, year, sum(match_count)::BIGINT AS corpus_count
            FROM ({INGEST_NGRAMS_SQL.replace('heb_gram_lines', 'eng_gram_lines')}) GROUP BY ALL),
@@ -96,6 +111,11 @@ def likely_misprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return misprints.likely_misprints(words.checkpoint())
 
 
+def phrase_variants_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English collocations that are new in a decade only because one of their words is spelled anew."""
+    return misprints.respelled_collocations(corpus_job(spark, data_dir, "eng").collocation_set())
+
+
 def reconcile_corpus_with_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """English 2-grams and years that the corpus and its load log count differently."""
     records = loads(spark, data_dir).where("corpus = 'eng-all' AND ngram IS NOT NULL AND year IS NOT NULL AND match_count > 0")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from collocate.operators import misprints
 from collocate.operators.language_model import BigramModel
 
 
@@ -19,3 +20,14 @@ def test_probabilities_of_all_second_words_sum_to_one(spark, out_dir):
     assert {(r.w1, r.w2): r.probability for r in scored.collect() if (r.w1, r.w2) in seen} == pytest.approx(seen)
     unknown = model.score(spark.createDataFrame([("new", "x"), ("a", "new")], "w1 string, w2 string")).collect()
     assert {r.w1: r.probability for r in unknown} == pytest.approx({"new": 2 / 5, "a": 0})
+
+
+def test_respelled_collocations(spark):
+    found = [(1990, "grey", "wolf", 0.9), (1990, "gray", "bear", 0.8), (1990, "kept", "word", 0.7), (1990, "ab", "cd", 0.6), (1990, "ac", "cd", 0.8),
+             (2000, "gray", "wolf", 0.7), (2000, "gray", "bears", 0.6), (2000, "kept", "word", 0.7), (2000, "kept", "ward", 0.6),
+             (2000, "a\u0301d", "cd", 0.5), (2000, "aX", "cd", 0.5), (2000, "other", "wolf", 0.5), (2010, "grey", "wolf", 0.9), (2030, "graz", "wolf", 0.9)]
+    table = spark.createDataFrame(found, "decade INT, w1 STRING, w2 STRING, npmi DOUBLE").withColumn("place", F.lit("mine"))
+    rows = {tuple(r) for r in misprints.respelled_collocations(table).collect()}
+    assert rows == {(2000, "gray", "wolf", 0.7, "grey", "wolf", 0.9), (2000, "gray", "bears", 0.6, "gray", "bear", 0.8), (2000, "kept", "ward", 0.6, "kept", "word", 0.7),
+                    (2000, "aX", "cd", 0.5, "ac", "cd", 0.8), (2010, "grey", "wolf", 0.9, "gray", "wolf", 0.7)}
+    assert misprints.respelled_collocations(table.where("false")).count() == 0

@@ -74,6 +74,7 @@ CASES = [
     (language.bigram_language_model, language.BIGRAM_LANGUAGE_MODEL_SQL),
     (language.decade_keywords, language.DECADE_KEYWORDS_SQL),
     (language.likely_misprints, language.LIKELY_MISPRINTS_SQL),
+    (language.phrase_variants_per_decade, language.PHRASE_VARIANTS_PER_DECADE_SQL),
     (language.reconcile_corpus_with_loads, language.RECONCILE_CORPUS_WITH_LOADS_SQL),
     (language.compare_association_measures, language.COMPARE_ASSOCIATION_MEASURES_SQL),
     (streams.streaming_pair_counts, streams.STREAMING_PAIR_COUNTS_SQL),
