@@ -59,3 +59,11 @@ def test_candidates_do_not_grow_with_the_square_of_a_hub(spark):
         profiles = similarity.unit_profiles(spark.createDataFrame(rows, SCHEMA))
         counts.append(similarity.candidate_pairs(profiles, similarity._collocate_words(profiles, 10, 100)).count())
     assert 10 * 500 < counts[0] < 13 * 500 and counts[1] < 4.5 * counts[0]
+
+
+def test_compared_rows_follow_the_profiles_and_not_the_pairs(spark):
+    # 80 words that all share 40 collocates: 3160 pairs with 40 common entries each.
+    rows = [(1900, f"w{i}", f"c{j}", 0.5 + (i * j) % 7 / 20) for i in range(80) for j in range(40)]
+    profiles = similarity.unit_profiles(spark.createDataFrame(rows, SCHEMA))
+    assert similarity.in_blocks(profiles, 60).count() == 2 * 2 * profiles.count()
+    assert found(spark, rows, 5, 60) == all_pairs(rows, 5)
