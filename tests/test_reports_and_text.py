@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from collocate.operators import cleaning, profiles, running_text
+from collocate.plans import changes
 from collocate.plans.changes import ReportFeed, report_changes
 from collocate.plans.job import CollocationJob
 from collocate.sources import report, staging
@@ -79,6 +80,17 @@ def test_feed_grows_by_days_and_continues_after_a_stop(spark, out_dir, monkeypat
     assert stored == len(DAILY_RECORDS)
 
 
+def test_many_days_are_scored_in_one_pass(spark, out_dir, monkeypatch):
+    table = spark.createDataFrame(DAILY_RECORDS, DAILY_SCHEMA)
+    results, passes = [], []
+    score = ReportFeed._changes_of
+    monkeypatch.setattr(ReportFeed, "_changes_of", lambda self, added, first: passes.append(first) or score(self, added, first))
+    for days in (32, 3):
+        monkeypatch.setattr(changes, "PASS_DAYS", days)
+        results.append(sorted(map(str, report_changes(table, f"{out_dir}-{days}").collect())))
+    assert passes == [1, 1, 4] and results[0] == results[1]
+
+
 def test_feed_without_records(spark, out_dir):
     assert report_changes(spark.createDataFrame([], DAILY_SCHEMA), out_dir).count() == 0
 
