@@ -61,3 +61,10 @@ def test_pagerank_refuses_unsettled_ranks(spark):
 
 def test_pagerank_of_no_collocations(spark):
     assert graph.pagerank(_colls(spark, EDGES).limit(0)).collect() == []
+
+
+def test_pagerank_of_a_cycle_settles_in_few_rounds(spark):
+    # Gains shrink by 0.85 a round here, so passing on alone takes over 140 rounds.
+    edges = [(1980, "m", "n"), (1980, "n", "m"), (1980, "n", "n")]
+    got = {r.word: r.rank for r in graph.pagerank(_colls(spark, edges), max_rounds=64).collect()}
+    assert got == pytest.approx(_power_iteration([e[1:] for e in edges]), abs=1e-11)
