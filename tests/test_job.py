@@ -8,6 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from collocate.operators.counts import first_word_counts
+from collocate.operators.joins import join_group_totals
 from collocate.operators.cleaning import kept_bigrams
 from collocate.plans.job import CollocationJob
 from tests.conftest import lines_df, ngram_lines
@@ -145,3 +147,10 @@ def test_salted_hot_words_on_a_corpus_give_the_plain_result(spark, data_dir, out
     assert hot > 0
     cols = ["decade", "w1", "w2", "c12", "c1", "c2", "n"]
     assert sorted(plain.stats().select(cols).collect()) == sorted(salted.stats().select(cols).collect())
+
+
+def test_pairs_are_not_sorted_to_meet_word_totals(spark):
+    pairs = spark.createDataFrame([(1960, "aa", "bb", 2)], "decade INT, w1 STRING, w2 STRING, c12 BIGINT")
+    joined = join_group_totals(pairs, first_word_counts(pairs, with_rows=True), ["decade", "w1"])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
