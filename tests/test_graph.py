@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from collocate.operators import graph
@@ -68,3 +70,11 @@ def test_pagerank_of_a_cycle_settles_in_few_rounds(spark):
     edges = [(1980, "m", "n"), (1980, "n", "m"), (1980, "n", "n")]
     got = {r.word: r.rank for r in graph.pagerank(_colls(spark, edges), max_rounds=64).collect()}
     assert got == pytest.approx(_power_iteration([e[1:] for e in edges]), abs=1e-11)
+
+
+def test_merging_words_leaves_less_than_half_of_a_chain(spark):
+    ids = list(range(200))
+    random.Random(7).shuffle(ids)
+    links = spark.createDataFrame([(min(e), max(e)) for e in zip(ids, ids[1:])], "a BIGINT, b BIGINT")
+    _, left = graph._contracted(links, 1000, lambda table: table.checkpoint())
+    assert 0 < left.count() < 100
